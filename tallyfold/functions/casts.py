@@ -60,7 +60,7 @@ def date_lenient(c: Column | str) -> Column:
     """Text to a date: a valid YYYY-MM-DD, alone or followed by 'T' and a time; else NULL."""
     text = _col(c).cast("string")
     return F.when(
-        text.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+        text.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     )
 
 

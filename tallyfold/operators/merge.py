@@ -155,13 +155,16 @@ def fold_loads(
     seq: str,
     now: datetime | str | None = None,
     stats: list[LoadStats] | None = None,
+    max_id_before: int | None = None,
 ) -> FoldResult:
     """Apply every load in ``rows`` to ``target``, one after another in ascending ``load`` order.
 
     ``rows`` holds the key, the insertable columns, ``load`` (an orderable load label) and ``seq``
     (input order within a load). ``now`` is one instant for all loads, or the name of a column of
     ``rows`` holding each load's own instant. Loads with a NULL key column are skipped whole.
-    The returned table has the target's columns; nothing is written.
+    ``max_id_before`` is the largest id of the whole stored table when ``target`` holds only part
+    of it; by default it is read from ``target``. The returned table has the target's columns;
+    nothing is written.
     """
     spark = rows.sparkSession
     insertable = [c for c in spec.insertable]
@@ -171,7 +174,7 @@ def fold_loads(
     if stats is None:
         stats = load_stats(rows, keys, load, seq)
     applied = [s for s in stats if not s.rejected]
-    before = max_id(target, spec.id_column)
+    before = max_id(target, spec.id_column) if max_id_before is None else max_id_before
     target = target.select(*spec.target_columns)
 
     if not applied:
