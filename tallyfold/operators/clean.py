@@ -33,8 +33,16 @@ def run_instant(now: datetime | None = None) -> datetime:
 
 
 def instant_literal(now: datetime | None = None) -> Column:
-    """A timestamp literal for ``now``; every row and every stage of a plan sees the same value."""
-    return F.lit(run_instant(now)).cast("timestamp_ntz")
+    """A timestamp literal for ``now``; every row and every stage of a plan sees the same value.
+
+    The literal is built from text, so neither the Python nor the session time zone shifts it.
+    """
+    return F.lit(run_instant(now).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def batch_instant() -> Column:
+    """The current UTC instant as a zone-less timestamp, fixed per query or streaming micro-batch."""
+    return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
 
 
 def rename_fields(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -92,10 +100,17 @@ def type_fields(df: DataFrame, spec: FeedSpec, strict: bool = False) -> DataFram
 
 
 def stamp_ingest_time(
-    df: DataFrame, now: datetime | None = None, column: str = "ingested_at"
+    df: DataFrame,
+    now: datetime | None = None,
+    column: str = "ingested_at",
+    stamp: Column | None = None,
 ) -> DataFrame:
-    """Add ``column`` holding one instant for the whole run (``now``, or the time of this call)."""
-    return df.withColumn(column, instant_literal(now))
+    """Add ``column`` holding one instant for the whole run (``now``, or the time of this call).
+
+    ``stamp``, when given, is the expression to use instead, such as :func:`batch_instant` for a
+    stream, where each micro-batch takes its own instant.
+    """
+    return df.withColumn(column, stamp if stamp is not None else instant_literal(now))
 
 
 def project(df: DataFrame, columns: Sequence[str], what: str = "clean rows") -> DataFrame:
@@ -110,6 +125,7 @@ def clean_feed(
     now: datetime | None = None,
     strict: bool = False,
     carry: Sequence[str] = (),
+    stamp: Column | None = None,
 ) -> DataFrame:
     """Raw feed rows to typed clean rows.
 
@@ -121,5 +137,5 @@ def clean_feed(
     renamed = rename_fields(raw, spec)
     kept = drop_missing(renamed, spec.required)
     typed_rows = type_fields(kept, spec, strict=strict)
-    stamped = stamp_ingest_time(typed_rows, now, spec.ingested_column)
+    stamped = stamp_ingest_time(typed_rows, now, spec.ingested_column, stamp)
     return project(stamped, [*carry, *spec.clean_columns])
