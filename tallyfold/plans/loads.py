@@ -369,3 +369,90 @@ def counts_as_of(spark: SparkSession, root: str, through=None) -> DataFrame:
 
 def rows_with_now(df: DataFrame, now: datetime | None) -> DataFrame:
     return df.withColumn("_now", instant_literal(now))
+
+
+def contract_type(dt) -> str:
+    """A column type in the table's own vocabulary: bigint, int, date, string or timestamp."""
+    name = dt.simpleString()
+    return {"timestamp_ntz": "timestamp", "integer": "int"}.get(name, name)
+
+
+def create_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Create the typed table at an empty location and at one already holding death_counts.
+
+    Creation runs twice at each location; the second run, and the run at the existing table,
+    change nothing. Output, per location: target_state, position, column_name, data_type, n_rows.
+    """
+    empty = table_at(spark, new_folder(spark, "death_counts"), MORTALITY.target_schema)
+    existing = stored_table(spark, root)
+    rows = []
+    for state, table in (("empty", empty), ("existing", existing)):
+        table.ensure()
+        table.ensure()
+        df = table.read()
+        n = table.current_rows()
+        rows += [(state, i + 1, f.name, contract_type(f.dataType), n) for i, f in enumerate(df.schema.fields)]
+    schema = "target_state string, position int, column_name string, data_type string, n_rows bigint"
+    return spark.createDataFrame(rows, schema)
+
+
+def store_by_year(df: DataFrame, location: str, partition: str = "year") -> None:
+    """Write the table laid out by ``partition`` (one folder per year), rows of a year together."""
+    df.repartition(partition).write.mode("errorifexists").partitionBy(partition).parquet(location)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    location: str,
+    batch: DataFrame,
+    seq: str,
+    now: datetime | None = None,
+    spec: FeedSpec = MORTALITY,
+    partition: str = "year",
+) -> list:
+    """Upsert one batch into a table laid out by ``partition``, rewriting only touched partitions.
+
+    ``partition`` must be part of the key, so no row moves between partitions. The touched
+    partitions are merged into a staging folder, then swapped in by dynamic partition overwrite;
+    every other partition's files stay as they are. New ids start above the whole table's largest
+    id. A batch with a NULL key column raises :class:`RejectedLoadError` before anything is
+    written. Returns the partition values rewritten. Partitions are replaced one folder at a time,
+    so a reader may see some touched years new and others old while the swap runs.
+    """
+    if partition not in spec.key:
+        raise ValueError(f"{partition!r} is not part of the key, so rows could move between partitions")
+    table = spark.read.schema(spec.target_schema).parquet(location)
+    rows = batch.withColumn("_load", F.lit(0))
+    result_stats = fold_loads(table.limit(0), rows, spec, "_load", seq, now, max_id_before=0).loads
+    if result_stats and result_stats[0].rejected:
+        raise RejectedLoadError(
+            f"batch has {result_stats[0].null_key_rows} row(s) with a NULL key column; nothing was applied"
+        )
+    touched = sorted(r[0] for r in batch.select(partition).distinct().collect())
+    if not touched:
+        return []
+    before = max_id(table, spec.id_column)
+    part = table.where(F.col(partition).isin(touched))
+    result = fold_loads(part, rows, spec, "_load", seq, now, stats=result_stats, max_id_before=before)
+    staging = new_folder(spark, "staging")
+    result.table.repartition(partition).write.partitionBy(partition).parquet(staging)
+    staged = spark.read.schema(spec.target_schema).parquet(staging)
+    (
+        staged.select(*spec.target_columns)
+        .repartition(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(location)
+    )
+    return touched
+
+
+def upsert_touched_years(
+    spark: SparkSession, root: str, batch: int | None = None, now: datetime | None = None
+) -> DataFrame:
+    """death_counts laid out by year, then one batch upserted rewriting only the years it holds."""
+    location = new_folder(spark, "death_counts_by_year")
+    store_by_year(read_table(spark, root, "death_counts"), location)
+    upsert_partitions(spark, location, batch_rows(spark, root, batch), "row_seq", run_instant(now))
+    return spark.read.schema(MORTALITY.target_schema).parquet(location).select(*MORTALITY.target_columns)
