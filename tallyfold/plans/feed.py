@@ -171,3 +171,86 @@ def feed_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
             "succeeded",
         )
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+# Integer text rule: trimmed decimal text, truncated toward zero, inside the 32-bit range.
+INT_TEXT_SQL = (
+    "CASE WHEN regexp_full_match(trim({c}, ' \t\n\r\x0b\x0c'), "
+    "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND TRY_CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DOUBLE) > -2147483649.0 "
+    "AND TRY_CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DOUBLE) < 2147483648.0 "
+    "THEN CAST(trunc(TRY_CAST(trim({c}, ' \t\n\r\x0b\x0c') AS DOUBLE)) AS INTEGER) END"
+)
+# Date text rule: YYYY-MM-DD, alone or followed by a time of day, and a real calendar day.
+DATE_TEXT_SQL = (
+    "CASE WHEN regexp_full_match({c}, "
+    "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?') "
+    "THEN CAST(try_strptime(substr({c}, 1, 10), '%Y-%m-%d') AS DATE) END"
+)
+
+
+def _int(c: str) -> str:
+    return INT_TEXT_SQL.format(c=c)
+
+
+def _date(c: str) -> str:
+    return DATE_TEXT_SQL.format(c=c)
+
+
+RENAMED_RAW_ROWS_SQL = """
+SELECT row_seq, snapshot_date, landed_at, data_as_of,
+       jurisdiction_of_occurrence AS jurisdiction, mmwryear AS year, mmwrweek AS week,
+       week_ending_date, all_cause AS all_cause_deaths, natural_cause AS natural_cause_deaths,
+       diseases_of_heart_i00_i09 AS heart_disease_deaths,
+       covid_19_u071_multiple_cause_of_death AS covid_19_multiple_cause_deaths,
+       covid_19_u071_underlying_cause_of_death AS covid_19_underlying_cause_deaths,
+       footnote
+FROM raw_snapshots
+"""
+
+RAW_ROWS_WITH_REQUIRED_SQL = """
+SELECT * FROM raw_snapshots
+WHERE mmwryear IS NOT NULL AND mmwryear <> ''
+  AND mmwrweek IS NOT NULL AND mmwrweek <> ''
+  AND jurisdiction_of_occurrence IS NOT NULL AND jurisdiction_of_occurrence <> ''
+  AND all_cause IS NOT NULL AND all_cause <> ''
+"""
+
+COUNTS_LENIENT_SQL = f"""
+SELECT row_seq,
+       {_int('mmwryear')} AS year,
+       {_int('mmwrweek')} AS week,
+       {_int('all_cause')} AS all_cause_deaths,
+       {_int('natural_cause')} AS natural_cause_deaths,
+       {_int('diseases_of_heart_i00_i09')} AS heart_disease_deaths,
+       {_int('covid_19_u071_multiple_cause_of_death')} AS covid_19_multiple_cause_deaths,
+       {_int('covid_19_u071_underlying_cause_of_death')} AS covid_19_underlying_cause_deaths
+FROM raw_snapshots
+"""
+
+WEEK_ENDING_DATES_SQL = f"""
+SELECT row_seq, {_date('week_ending_date')} AS week_ending_date FROM raw_snapshots
+"""
+
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT row_seq, '{f}' AS field, {f} AS raw_value FROM raw_snapshots "
+    f"WHERE {f} IS NOT NULL AND {f} <> '' AND "
+    + (f"{_date(f)} IS NULL" if f == "week_ending_date" else f"{_int(f)} IS NULL")
+    for f in ("mmwryear", "mmwrweek", "week_ending_date", *INT_FIELDS[2:])
+)
+
+# Clean rows of every release without the ingestion stamp: required fields present, then typed.
+CLEAN_ROWS_SQL = f"""
+SELECT row_seq, snapshot_date,
+       {_int('mmwryear')} AS year,
+       {_int('mmwrweek')} AS week,
+       {_date('week_ending_date')} AS week_ending_date,
+       jurisdiction_of_occurrence AS jurisdiction,
+       {_int('all_cause')} AS all_cause_deaths,
+       {_int('natural_cause')} AS natural_cause_deaths,
+       {_int('diseases_of_heart_i00_i09')} AS heart_disease_deaths,
+       {_int('covid_19_u071_multiple_cause_of_death')} AS covid_19_multiple_cause_deaths,
+       {_int('covid_19_u071_underlying_cause_of_death')} AS covid_19_underlying_cause_deaths
+FROM ({RAW_ROWS_WITH_REQUIRED_SQL}) AS kept
+"""

@@ -456,3 +456,62 @@ def upsert_touched_years(
     store_by_year(read_table(spark, root, "death_counts"), location)
     upsert_partitions(spark, location, batch_rows(spark, root, batch), "row_seq", run_instant(now))
     return spark.read.schema(MORTALITY.target_schema).parquet(location).select(*MORTALITY.target_columns)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
+ALIGN_BATCHES_SQL = """
+SELECT row_seq, batch_id, year, week, week_ending_date, jurisdiction, all_cause_deaths,
+       natural_cause_deaths, heart_disease_deaths, covid_19_multiple_cause_deaths,
+       covid_19_underlying_cause_deaths
+FROM clean_batches
+"""
+
+COLLAPSED_BATCHES_SQL = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY batch_id, year, week, jurisdiction ORDER BY row_seq) AS first_pos,
+         row_number() OVER (PARTITION BY batch_id, year, week, jurisdiction ORDER BY row_seq DESC) AS last_pos,
+         min(row_seq) OVER (PARTITION BY batch_id, year, week, jurisdiction) AS first_seq,
+         max(row_seq) OVER (PARTITION BY batch_id, year, week, jurisdiction) AS last_seq,
+         count(*) OVER (PARTITION BY batch_id, year, week, jurisdiction) AS n_rows
+  FROM clean_batches
+)
+SELECT f.batch_id, f.year, f.week, f.jurisdiction, f.week_ending_date,
+       l.all_cause_deaths, l.natural_cause_deaths, l.heart_disease_deaths,
+       l.covid_19_multiple_cause_deaths, l.covid_19_underlying_cause_deaths,
+       f.first_seq, f.last_seq, CAST(f.n_rows AS BIGINT) AS n_rows
+FROM ranked f JOIN ranked l
+  ON f.batch_id = l.batch_id AND f.year IS NOT DISTINCT FROM l.year
+ AND f.week IS NOT DISTINCT FROM l.week AND f.jurisdiction IS NOT DISTINCT FROM l.jurisdiction
+WHERE f.first_pos = 1 AND l.last_pos = 1
+"""
+
+BATCH_NULL_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT batch_id, '{k}' AS column_name, CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_rows, "
+    f"CAST(count(*) AS BIGINT) AS n_rows FROM clean_batches GROUP BY batch_id"
+    for k in MORTALITY.key
+)
+
+STORED_DUPLICATES_SQL = """
+SELECT 'natural_key' AS violation, year, week, jurisdiction, CAST(NULL AS BIGINT) AS id,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM death_counts GROUP BY year, week, jurisdiction HAVING count(*) > 1
+UNION ALL
+SELECT 'id', NULL, NULL, NULL, id, CAST(count(*) AS BIGINT) FROM death_counts GROUP BY id HAVING count(*) > 1
+"""
+
+NEW_KEY_IDS_SQL = """
+WITH b AS (SELECT * FROM clean_batches WHERE batch_id = (SELECT min(batch_id) FROM clean_batches)),
+firsts AS (
+  SELECT year, week, jurisdiction, min(row_seq) AS first_seq FROM b
+  WHERE year IS NOT NULL AND week IS NOT NULL AND jurisdiction IS NOT NULL
+  GROUP BY year, week, jurisdiction
+)
+SELECT f.year, f.week, f.jurisdiction, f.first_seq,
+       CAST((SELECT coalesce(max(id), 0) FROM death_counts) + 1 + f.first_seq
+            - (SELECT min(row_seq) FROM b WHERE year IS NOT NULL AND week IS NOT NULL
+               AND jurisdiction IS NOT NULL) AS BIGINT) AS id
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM death_counts d WHERE d.year = f.year AND d.week = f.week
+                  AND d.jurisdiction = f.jurisdiction)
+"""
