@@ -36,6 +36,9 @@ ORDINAL = "_load_ordinal"
 SHIFT = "_id_shift"
 NOW = "_load_now"
 
+# Loads with at most this many rows are broadcast as one row per key (about 150 bytes each).
+BROADCAST_ROWS = 250_000
+
 
 class RejectedLoadError(RuntimeError):
     """A load broke a table rule (such as a NULL key column) and was not applied."""
@@ -156,6 +159,7 @@ def fold_loads(
     now: datetime | str | None = None,
     stats: list[LoadStats] | None = None,
     max_id_before: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> FoldResult:
     """Apply every load in ``rows`` to ``target``, one after another in ascending ``load`` order.
 
@@ -165,6 +169,10 @@ def fold_loads(
     ``max_id_before`` is the largest id of the whole stored table when ``target`` holds only part
     of it; by default it is read from ``target``. The returned table has the target's columns;
     nothing is written.
+
+    When the applied loads hold at most ``broadcast_rows`` rows, their one-row-per-key summary is
+    broadcast and the stored table is joined where it lies; larger loads use a full outer join
+    that shuffles both sides by key.
     """
     spark = rows.sparkSession
     insertable = [c for c in spec.insertable]
@@ -219,7 +227,18 @@ def fold_loads(
     ).alias("_last")
     per_key = applied_rows.groupBy(*keys).agg(first, last).withColumn("_in_batch", F.lit(True))
 
-    joined = target.withColumn("_in_target", F.lit(True)).join(per_key, on=keys, how="full_outer")
+    marked = target.withColumn("_in_target", F.lit(True))
+    if sum(s.rows for s in applied) <= broadcast_rows:
+        # per_key has at most as many rows as the applied loads, counted above, so it is small
+        # enough to broadcast: the stored table is then matched in place, without a shuffle.
+        kept = marked.join(F.broadcast(per_key), on=keys, how="left")
+        found = marked.select(*keys).join(
+            F.broadcast(per_key.select(*keys)), on=keys, how="left_semi"
+        )
+        fresh = per_key.join(found, on=keys, how="left_anti")
+        joined = kept.unionByName(fresh, allowMissingColumns=True)
+    else:
+        joined = marked.join(per_key, on=keys, how="full_outer")
     in_target = F.coalesce(F.col("_in_target"), F.lit(False))
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     out = []

@@ -125,11 +125,15 @@ def test_fold_equals_sequential_loads(spark, drawn):
     batch = batch_frame(spark, loads).withColumn("_now", F.to_timestamp_ntz(F.lit("2024-02-01")))
     batch = batch.withColumn("_now", F.expr("_now + make_dt_interval(load, 0, 0, 0)"))
     target = target_frame(spark, existing(spark))
-    result = fold_loads(target, batch, MORTALITY, "load", "seq", now="_now")
     model = sequential_model(existing(spark), loads, nows)
-    assert rows_without_id(result.table) == {k: v[1:] for k, v in model.items()}
-    ids = [r["id"] for r in result.table.collect()]
-    assert len(ids) == len(set(ids)) and all(i is not None for i in ids)
+    tables = []
+    for limit in (0, 1000):
+        result = fold_loads(target, batch, MORTALITY, "load", "seq", now="_now", broadcast_rows=limit)
+        assert rows_without_id(result.table) == {k: v[1:] for k, v in model.items()}
+        ids = [r["id"] for r in result.table.collect()]
+        assert len(ids) == len(set(ids)) and all(i is not None for i in ids)
+        tables.append(sorted(tuple(r) for r in result.table.collect()))
+    assert tables[0] == tables[1]
 
 
 def test_collapse_takes_first_insert_values_and_last_measures(spark):
@@ -158,3 +162,12 @@ def test_fold_plan_has_no_global_window(spark):
     result = fold_loads(target_frame(spark, existing(spark)), batch, MORTALITY, "load", "seq", now=T0)
     plan = result.table._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "SinglePartition" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_large_loads_use_a_shuffled_join(spark):
+    batch = batch_frame(spark, [[(2024, 9, None, "Z", 1, 1, 1, 1, 1)]])
+    target = target_frame(spark, existing(spark))
+    result = fold_loads(target, batch, MORTALITY, "load", "seq", now=T0, broadcast_rows=0)
+    plan = result.table._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" in plan
