@@ -254,3 +254,62 @@ SELECT row_seq, snapshot_date,
        {_int('covid_19_u071_underlying_cause_of_death')} AS covid_19_underlying_cause_deaths
 FROM ({RAW_ROWS_WITH_REQUIRED_SQL}) AS kept
 """
+
+# How each stored response counts for its run: an error status or a body that is no JSON array
+# is 'error', an empty array is 'stop', any other array is 'data'.
+CLASSIFIED_PAGES_SQL = """
+SELECT *,
+       CASE WHEN http_status <> 200 THEN 'error'
+            WHEN NOT coalesce(json_valid(trim(body)), false) THEN 'error'
+            WHEN json_type(trim(body)) <> 'ARRAY' THEN 'error'
+            WHEN json_array_length(trim(body)) = 0 THEN 'stop'
+            ELSE 'data' END AS page_kind
+FROM feed_pages
+"""
+
+RUN_ENDS_SQL = f"""
+SELECT run_id, arg_max(run_date, requested_at) AS run_date,
+       min(page_offset) FILTER (WHERE page_kind = 'stop') AS stop_offset,
+       min(page_offset) FILTER (WHERE page_kind = 'error') AS error_offset
+FROM ({CLASSIFIED_PAGES_SQL}) AS p
+GROUP BY run_id
+"""
+
+FEED_RECORDS_SQL = f"""
+WITH ends AS ({RUN_ENDS_SQL}),
+ok AS (
+  SELECT run_id, stop_offset FROM ends
+  WHERE stop_offset IS NOT NULL AND (error_offset IS NULL OR error_offset > stop_offset)
+),
+read AS (
+  SELECT p.run_id, p.run_date, p.page_offset,
+         from_json(p.body, '[{{{', '.join(f'"{f}": "VARCHAR"' for f in MORTALITY.raw_fields)}}}]') AS recs
+  FROM feed_pages p JOIN ok ON p.run_id = ok.run_id
+  WHERE p.http_status = 200 AND p.page_offset < ok.stop_offset
+),
+exploded AS (
+  SELECT run_id, run_date, page_offset, unnest(recs) AS rec, generate_subscripts(recs, 1) AS i FROM read
+)
+SELECT run_id, run_date, CAST(page_offset + i - 1 AS BIGINT) AS seq,
+       {', '.join(f'rec.{f} AS {f}' for f in MORTALITY.raw_fields)}
+FROM exploded
+"""
+
+FEED_RUN_OUTCOMES_SQL = f"""
+WITH ends AS ({RUN_ENDS_SQL}),
+runs AS (
+  SELECT *, least(stop_offset, error_offset) AS end_offset,
+         stop_offset IS NOT NULL AND (error_offset IS NULL OR error_offset > stop_offset) AS succeeded
+  FROM ends
+)
+SELECT r.run_id, r.run_date,
+       CAST(count(*) FILTER (WHERE r.end_offset IS NULL OR p.page_offset <= r.end_offset) AS INTEGER)
+         AS pages_read,
+       CAST(CASE WHEN r.succeeded THEN coalesce(sum(
+              CASE WHEN p.http_status = 200 AND p.page_offset < r.end_offset
+                   THEN json_array_length(p.body) END), 0) ELSE 0 END AS BIGINT)
+         AS records,
+       r.succeeded
+FROM runs r JOIN feed_pages p ON p.run_id = r.run_id
+GROUP BY r.run_id, r.run_date, r.succeeded, r.end_offset
+"""

@@ -26,7 +26,7 @@ from tallyfold.operators.merge import (
     outcomes,
 )
 from tallyfold.operators.quality import enforce, gate_report
-from tallyfold.plans.feed import clean_snapshot_rows, raw_rows
+from tallyfold.plans.feed import CLEAN_ROWS_SQL, clean_snapshot_rows, raw_rows
 from tallyfold.plans.inputs import read_table
 from tallyfold.sinks.tables import VersionedTable, table_at
 from tallyfold.spec import MORTALITY, FeedSpec
@@ -343,12 +343,10 @@ def counts_as_of(spark: SparkSession, root: str, through=None) -> DataFrame:
         raw = raw.where(F.col("snapshot_date") <= F.lit(through).cast("date"))
     clean = clean_snapshot_rows(raw)
     keys = list(MORTALITY.key)
-    order = F.struct("snapshot_date", "row_seq")
     per_release = clean.groupBy(*keys, "snapshot_date").agg(
         F.min_by(F.struct("row_seq", "week_ending_date"), F.col("row_seq")).alias("_first"),
         F.max_by(F.struct(*MORTALITY.measures), F.col("row_seq")).alias("_last"),
     )
-    del order
     release_order = F.col("snapshot_date")
     per_key = per_release.groupBy(*keys).agg(
         F.min_by(F.col("_first.week_ending_date"), release_order).alias("week_ending_date"),
@@ -515,3 +513,29 @@ FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM death_counts d WHERE d.year = f.year AND d.week = f.week
                   AND d.jurisdiction = f.jurisdiction)
 """
+
+COUNTS_AS_OF_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY year, week, jurisdiction ORDER BY snapshot_date, row_seq) AS fp,
+         row_number() OVER (PARTITION BY year, week, jurisdiction
+                            ORDER BY snapshot_date DESC, row_seq DESC) AS lp
+  FROM c
+),
+s AS (
+  SELECT year, week, jurisdiction, min(snapshot_date) AS first_release,
+         max(snapshot_date) AS last_release, CAST(count(DISTINCT snapshot_date) AS INTEGER) AS releases
+  FROM c GROUP BY year, week, jurisdiction
+)
+SELECT f.year, f.week, f.jurisdiction, f.week_ending_date,
+       l.all_cause_deaths, l.natural_cause_deaths, l.heart_disease_deaths,
+       l.covid_19_multiple_cause_deaths, l.covid_19_underlying_cause_deaths,
+       s.first_release, s.last_release, s.releases
+FROM r f
+JOIN r l ON f.year IS NOT DISTINCT FROM l.year AND f.week IS NOT DISTINCT FROM l.week
+        AND f.jurisdiction = l.jurisdiction AND l.lp = 1
+JOIN s ON f.year IS NOT DISTINCT FROM s.year AND f.week IS NOT DISTINCT FROM s.week
+      AND f.jurisdiction = s.jurisdiction
+WHERE f.fp = 1
+"""
