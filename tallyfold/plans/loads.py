@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.clean import instant_literal, project, run_instant
+from tallyfold.operators.clean import project, run_instant
 from tallyfold.operators.constraints import duplicate_key_violations, null_key_violations
 from tallyfold.operators.merge import (
     FoldResult,
@@ -365,9 +365,6 @@ def counts_as_of(spark: SparkSession, root: str, through=None) -> DataFrame:
     )
 
 
-def rows_with_now(df: DataFrame, now: datetime | None) -> DataFrame:
-    return df.withColumn("_now", instant_literal(now))
-
 
 def contract_type(dt) -> str:
     """A column type in the table's own vocabulary: bigint, int, date, string or timestamp."""
@@ -395,8 +392,12 @@ def create_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_by_year(df: DataFrame, location: str, partition: str = "year") -> None:
-    """Write the table laid out by ``partition`` (one folder per year), rows of a year together."""
-    df.repartition(partition).write.mode("errorifexists").partitionBy(partition).parquet(location)
+    """Write the table laid out by ``partition`` (one folder per year), rows of a year together.
+
+    The rebalance hint clusters rows by ``partition`` but lets adaptive execution split a large
+    year over several tasks and merge small ones, so no single task writes a whole year.
+    """
+    df.hint("rebalance", partition).write.mode("errorifexists").partitionBy(partition).parquet(location)
 
 
 def upsert_partitions(
@@ -433,11 +434,11 @@ def upsert_partitions(
     part = table.where(F.col(partition).isin(touched))
     result = fold_loads(part, rows, spec, "_load", seq, now, stats=result_stats, max_id_before=before)
     staging = new_folder(spark, "staging")
-    result.table.repartition(partition).write.partitionBy(partition).parquet(staging)
+    result.table.hint("rebalance", partition).write.partitionBy(partition).parquet(staging)
     staged = spark.read.schema(spec.target_schema).parquet(staging)
     (
         staged.select(*spec.target_columns)
-        .repartition(partition)
+        .hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
