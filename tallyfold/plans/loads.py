@@ -207,7 +207,7 @@ def _load_batches_into(
     before = table.current_rows()
     changes = _change_rows(result, before)
     if result.applied:
-        version, _ = table.write_and_publish(result.table)
+        version, _ = table.write_and_publish(result.table, changes[-1]["rows_after"])
     else:
         version = table.current_version()
     table.log_loads([{**c, "version": version} for c in changes])

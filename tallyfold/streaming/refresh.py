@@ -157,7 +157,7 @@ class Refresh:
         changes = change_counts(result, self.spec, before)
         version = self.table.current_version()
         if result.applied:
-            version, _ = self.table.write_and_publish(result.table)
+            version, _ = self.table.write_and_publish(result.table, changes[-1]["rows_after"])
         if record:
             self.table.log_loads(
                 [
