@@ -22,7 +22,7 @@ A load with a NULL key column is rejected whole and changes nothing; later loads
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -69,6 +69,7 @@ class FoldResult:
     per_key: DataFrame
     applied_rows: DataFrame | None
     max_id_before: int
+    id_ranges: list[tuple[int, int, int]] = field(default_factory=list)
 
     @property
     def applied(self) -> list[LoadStats]:
@@ -190,9 +191,10 @@ def fold_loads(
         return FoldResult(target, stats, empty_keys, None, before)
 
     # Per applied load: its ordinal and the shift that maps its seq range onto a private id range.
-    shifts, base = [], 0
+    shifts, id_ranges, base = [], [], 0
     for s in applied:
         shifts.append((s.load, s.ordinal, base - int(s.min_seq)))
+        id_ranges.append((s.ordinal, before + 1 + base, before + 1 + base + int(s.max_seq) - int(s.min_seq)))
         base += int(s.max_seq) - int(s.min_seq) + 1
     load_type = rows.schema[load].dataType
     plan = spark.createDataFrame(
@@ -263,7 +265,7 @@ def fold_loads(
     )
     table = joined.select(*out, outcome.alias("_outcome"), F.col("_first.ordinal").alias("_first_load"))
     return FoldResult(
-        table.select(*spec.target_columns), stats, table, applied_rows, before
+        table.select(*spec.target_columns), stats, table, applied_rows, before, id_ranges
     )
 
 
@@ -303,10 +305,15 @@ def outcomes(result: FoldResult, spec: FeedSpec) -> DataFrame:
     )
 
 
-def change_counts(result: FoldResult, spec: FeedSpec, rows_before: int) -> list[dict]:
+def change_counts(
+    result: FoldResult, spec: FeedSpec, rows_before: int, written: DataFrame | None = None
+) -> list[dict]:
     """Per load of a fold, in order: rows, status, keys inserted, updated, untouched, rows after.
 
     Two aggregates with one row per load: distinct keys per load, and new keys per first load.
+    When ``written`` (the folded table as stored) is given, new keys are counted from its ids:
+    each load's new ids lie in its own range above the old maximum, so only the id column of
+    rows with larger ids is read, and the fold itself is not computed again.
     """
     keys = list(spec.key)
     distinct_per_load: dict[int, int] = {}
@@ -318,12 +325,22 @@ def change_counts(result: FoldResult, spec: FeedSpec, rows_before: int) -> list[
             .collect()
         ):
             distinct_per_load[r[0]] = r[1]
-        for r in (
-            result.per_key.where(F.col("_outcome") == "inserted")
-            .groupBy("_first_load")
-            .count()
-            .collect()
-        ):
+        if written is not None and result.id_ranges:
+            ordinal = F.lit(None).cast("long")
+            for k, low, high in result.id_ranges:
+                ordinal = F.when(F.col(spec.id_column).between(low, high), F.lit(k)).otherwise(ordinal)
+            new_ids = written.select(spec.id_column).where(
+                F.col(spec.id_column) > F.lit(result.max_id_before)
+            )
+            counted = new_ids.groupBy(ordinal.alias("_first_load")).count().collect()
+        else:
+            counted = (
+                result.per_key.where(F.col("_outcome") == "inserted")
+                .groupBy("_first_load")
+                .count()
+                .collect()
+            )
+        for r in counted:
             inserted_per_load[r[0]] = r[1]
     out, size = [], rows_before
     for s in result.loads:

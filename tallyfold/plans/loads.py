@@ -167,9 +167,9 @@ def fold_all_batches(
     return fold_loads(target, rows, MORTALITY, "batch_id", "row_seq", run_instant(now))
 
 
-def _change_rows(result: FoldResult, rows_before: int) -> list[dict]:
+def _change_rows(result: FoldResult, rows_before: int, written: DataFrame | None = None) -> list[dict]:
     out = []
-    for c in change_counts(result, MORTALITY, rows_before):
+    for c in change_counts(result, MORTALITY, rows_before, written):
         out.append(
             dict(
                 load=str(c["load"]),
@@ -205,11 +205,13 @@ def _load_batches_into(
     """Fold the chosen batches into ``table``, publish, and log one row per batch."""
     result = fold_all_batches(spark, root, table.read(), now, batch_ids)
     before = table.current_rows()
-    changes = _change_rows(result, before)
+    version, written = table.current_version(), None
     if result.applied:
-        version, _ = table.write_and_publish(result.table, changes[-1]["rows_after"])
-    else:
-        version = table.current_version()
+        version = table.write_candidate(result.table)
+        written = table.read_candidate(version)
+    changes = _change_rows(result, before, written)
+    if result.applied:
+        table.publish(version, changes[-1]["rows_after"])
     table.log_loads([{**c, "version": version} for c in changes])
     return table.read()
 

@@ -154,10 +154,13 @@ class Refresh:
         rows = self.clean_rows().where(F.col(LOAD).isin(todo))
         before = self.table.current_rows()
         result = fold_loads(self.table.read(), rows, self.spec, LOAD, "row_seq", now="landed_at")
-        changes = change_counts(result, self.spec, before)
-        version = self.table.current_version()
+        version, written = self.table.current_version(), None
         if result.applied:
-            version, _ = self.table.write_and_publish(result.table, changes[-1]["rows_after"])
+            version = self.table.write_candidate(result.table)
+            written = self.table.read_candidate(version)
+        changes = change_counts(result, self.spec, before, written)
+        if result.applied:
+            self.table.publish(version, changes[-1]["rows_after"])
         if record:
             self.table.log_loads(
                 [
