@@ -305,6 +305,12 @@ def outcomes(result: FoldResult, spec: FeedSpec) -> DataFrame:
     )
 
 
+def max_id_after(result: FoldResult, changes: list[dict]) -> int | None:
+    """The largest id after a fold, from the counts of :func:`change_counts` with ``written``."""
+    new = [c["max_new_id"] for c in changes if c.get("max_new_id") is not None]
+    return max([result.max_id_before, *new])
+
+
 def change_counts(
     result: FoldResult, spec: FeedSpec, rows_before: int, written: DataFrame | None = None
 ) -> list[dict]:
@@ -318,6 +324,7 @@ def change_counts(
     keys = list(spec.key)
     distinct_per_load: dict[int, int] = {}
     inserted_per_load: dict[int, int] = {}
+    max_new_id: dict[int, int] = {}
     if result.applied_rows is not None:
         for r in (
             result.applied_rows.groupBy(ORDINAL)
@@ -332,7 +339,11 @@ def change_counts(
             new_ids = written.select(spec.id_column).where(
                 F.col(spec.id_column) > F.lit(result.max_id_before)
             )
-            counted = new_ids.groupBy(ordinal.alias("_first_load")).count().collect()
+            counted = (
+                new_ids.groupBy(ordinal.alias("_first_load"))
+                .agg(F.count(F.lit(1)).alias("count"), F.max(spec.id_column).alias("max_id"))
+                .collect()
+            )
         else:
             counted = (
                 result.per_key.where(F.col("_outcome") == "inserted")
@@ -342,6 +353,8 @@ def change_counts(
             )
         for r in counted:
             inserted_per_load[r[0]] = r[1]
+            if len(r) > 2:
+                max_new_id[r[0]] = r[2]
     out, size = [], rows_before
     for s in result.loads:
         if s.rejected:
@@ -354,7 +367,7 @@ def change_counts(
         upd = distinct_per_load.get(s.ordinal, 0) - ins
         out.append(
             dict(load=s.load, status="applied", rows=s.rows, inserted=ins, updated=upd,
-                 untouched=size - upd, rows_after=size + ins)
+                 untouched=size - upd, rows_after=size + ins, max_new_id=max_new_id.get(s.ordinal))
         )
         size += ins
     return out

@@ -23,6 +23,7 @@ from tallyfold.operators.merge import (
     fill_defaults,
     fold_loads,
     max_id,
+    max_id_after,
     outcomes,
 )
 from tallyfold.operators.quality import enforce, gate_report
@@ -159,17 +160,25 @@ def stored_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fold_all_batches(
-    spark: SparkSession, root: str, target: DataFrame, now: datetime | None, batch_ids=None
+    spark: SparkSession,
+    root: str,
+    target: DataFrame,
+    now: datetime | None,
+    batch_ids=None,
+    max_id_before: int | None = None,
 ) -> FoldResult:
     rows = align_batches(spark, root)
     if batch_ids is not None:
         rows = rows.where(F.col("batch_id").isin(list(batch_ids)))
-    return fold_loads(target, rows, MORTALITY, "batch_id", "row_seq", run_instant(now))
+    return fold_loads(
+        target, rows, MORTALITY, "batch_id", "row_seq", run_instant(now), max_id_before=max_id_before
+    )
 
 
 def _change_rows(result: FoldResult, rows_before: int, written: DataFrame | None = None) -> list[dict]:
     out = []
     for c in change_counts(result, MORTALITY, rows_before, written):
+        extra = {"max_new_id": c["max_new_id"]} if "max_new_id" in c else {}
         out.append(
             dict(
                 load=str(c["load"]),
@@ -180,6 +189,7 @@ def _change_rows(result: FoldResult, rows_before: int, written: DataFrame | None
                 updated=c["updated"],
                 untouched=c["untouched"],
                 rows_after=c["rows_after"],
+                **extra,
             )
         )
     return out
@@ -203,7 +213,7 @@ def _load_batches_into(
     table: VersionedTable, spark: SparkSession, root: str, now: datetime | None, batch_ids=None
 ) -> DataFrame:
     """Fold the chosen batches into ``table``, publish, and log one row per batch."""
-    result = fold_all_batches(spark, root, table.read(), now, batch_ids)
+    result = fold_all_batches(spark, root, table.read(), now, batch_ids, table.current_max_id())
     before = table.current_rows()
     version, written = table.current_version(), None
     if result.applied:
@@ -211,7 +221,7 @@ def _load_batches_into(
         written = table.read_candidate(version)
     changes = _change_rows(result, before, written)
     if result.applied:
-        table.publish(version, changes[-1]["rows_after"])
+        table.publish(version, changes[-1]["rows_after"], max_id=max_id_after(result, changes))
     table.log_loads([{**c, "version": version} for c in changes])
     return table.read()
 

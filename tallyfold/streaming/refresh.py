@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyfold.operators.clean import batch_instant, clean_feed
-from tallyfold.operators.merge import change_counts, fold_loads
+from tallyfold.operators.merge import change_counts, fold_loads, max_id_after
 from tallyfold.sinks.tables import VersionedTable
 from tallyfold.spec import MORTALITY, FeedSpec
 from tallyfold.streaming.runs import append_available, read_sink
@@ -153,14 +153,17 @@ class Refresh:
             return []
         rows = self.clean_rows().where(F.col(LOAD).isin(todo))
         before = self.table.current_rows()
-        result = fold_loads(self.table.read(), rows, self.spec, LOAD, "row_seq", now="landed_at")
+        result = fold_loads(
+            self.table.read(), rows, self.spec, LOAD, "row_seq", now="landed_at",
+            max_id_before=self.table.current_max_id(),
+        )
         version, written = self.table.current_version(), None
         if result.applied:
             version = self.table.write_candidate(result.table)
             written = self.table.read_candidate(version)
         changes = change_counts(result, self.spec, before, written)
         if result.applied:
-            self.table.publish(version, changes[-1]["rows_after"])
+            self.table.publish(version, changes[-1]["rows_after"], max_id=max_id_after(result, changes))
         if record:
             self.table.log_loads(
                 [
