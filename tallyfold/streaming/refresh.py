@@ -20,7 +20,9 @@ applying them one at a time.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,10 +134,15 @@ class Refresh:
     def pending_loads(self) -> list[str]:
         """Labels of clean loads not yet recorded by the table, in the order they apply.
 
-        One row per load reaches the Spark driver; the number of loads, not rows, bounds it.
+        The clean store is partitioned by load, so the labels are read from the paths of its
+        committed files (the sink's own file log), without a Spark job over the rows.
         """
         try:
-            labels = {r[0] for r in self.clean_rows().select(LOAD).distinct().collect()}
+            labels = {
+                unquote(m.group(1))
+                for path in self.clean_rows().inputFiles()
+                if (m := re.search(rf"/{LOAD}=([^/]+)/", path))
+            }
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
