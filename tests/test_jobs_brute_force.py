@@ -112,3 +112,15 @@ def test_raw_file_records_match_python_csv(spark, name):
                 (f["file_id"], i, *[(rec.get(c) or None) for c in MORTALITY.raw_fields])
             )
     assert Counter(tuple(r) for r in got) == Counter(want)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_load_clean_files_same_without_broadcast(spark, name, monkeypatch):
+    """Joining records to their file order by a shuffle gives the same table as broadcasting it."""
+    def rows():
+        table = files.load_clean_files(spark, folder(name), NOW)
+        return sorted(tuple(r) for r in table.collect())
+
+    broadcast = rows()
+    monkeypatch.setattr(files, "BROADCAST_FILES", 0)
+    assert rows() == broadcast
