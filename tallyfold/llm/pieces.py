@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Encoded words and checked pairs that a worker keeps; a full cache starts afresh.
-CACHED = 300_000
+NEVER = float("-inf")
+#: Encoded stretches and checked pairs that a worker keeps, and the longest stretch kept. When full,
+#: the stretches become the older cache, from which those still in use are taken over.
+CACHED = 250_000
+LONGEST_CACHED = 64
 
 
 class PieceEncoder:
@@ -40,91 +43,113 @@ class PieceEncoder:
         self._score = {piece: lib.get_score(i) for piece, i in self._ids.items()}
         self._bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._found = ahocorasick.Automaton()
-        for piece in self._ids:
+        # By id: text and length of each piece, and the longest piece that it begins with. The last
+        # entry stands for a character that no piece holds.
+        self._texts = [""] * (size + 1)
+        self._sizes = [1] * (size + 1)
+        self._shorter: list[int | None] = [None] * (size + 1)
+        for piece, i in sorted(self._ids.items(), key=lambda item: len(item[0])):
             if self._merged(piece) == [piece]:
-                self._found.add_word(piece, piece)
+                self._found.add_word(piece, i)
+                self._texts[i], self._sizes[i] = piece, len(piece)
+                begins = (piece[:n] for n in range(len(piece) - 1, 0, -1))
+                self._shorter[i] = next((self._ids[p] for p in begins if p in self._found), None)
         self._found.make_automaton()
         # No piece holds a line feed, or a space mark behind another character: nothing merges
         # across those places, and the stretches between them are encoded on their own.
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self._ids):
             raise ValueError("the model merges across words or lines")
         self._stretch = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._fits: dict[tuple[str, str], bool] = {}
+        self._words: dict[str, list[int]] = {}
+        self._older: dict[str, list[int]] = {}
+        self._fits: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair, leftmost first, again and again."""
-        parts, score = list(text), self._score
-        while len(parts) > 1:
-            best, at = None, 0
-            for i in range(len(parts) - 1):
-                s = score.get(parts[i] + parts[i + 1])
-                if s is not None and (best is None or s > best):
-                    best, at = s, i
-            if best is None:
+        parts, score = list(text), self._score.get
+        pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs:
+            best = max(pairs)
+            if best == NEVER:
                 break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            i = pairs.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], NEVER)
         return parts
 
-    def _compatible(self, left: str, right: str) -> bool:
-        fits = self._fits.get((left, right))
-        if fits is None:
-            if len(self._fits) >= CACHED:
-                self._fits.clear()
-            fits = self._fits[left, right] = self._merged(left + right) == [left, right]
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether two neighbours stay as they are; an unknown character never merges."""
+        texts = [self._texts[left], self._texts[right]]
+        fits = not all(texts) or self._merged("".join(texts)) == texts
+        if len(self._fits) >= CACHED:
+            self._fits.clear()
+        self._fits[left * len(self._texts) + right] = fits
         return fits
 
-    def _pieces(self, text: str) -> list[str]:
-        """Pieces of a stretch; a character that no piece holds stands alone."""
-        starts: list[list[str]] = [[] for _ in text]  # pieces found at each position, shortest first
-        for end, piece in self._found.iter(text):
-            starts[end + 1 - len(piece)].append(piece)
-        for at, found in enumerate(starts):
-            if not found:
-                found.append(text[at])
-        failed = bytearray(len(text) // 8 + 1)
-        chosen: list[str] = []
-        tried: list[int] = []  # for each chosen piece, which of those found at its position it is
-        at, choice = 0, len(starts[0]) - 1
-        while at < len(text):
-            while choice >= 0:
-                piece = starts[at][choice]
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (
-                    not chosen or self._compatible(chosen[-1], piece)
-                ):
+    def _encoded(self, stretch: str) -> list[int]:
+        """Ids of a stretch by backtracking over the longest pieces found at each position."""
+        texts, sizes, unknown = self._texts, self._sizes, len(self._texts) - 1
+        longest = [unknown] * len(stretch)
+        for end, piece in self._found.iter(stretch):  # of those that start at one place, shorter first
+            longest[end + 1 - sizes[piece]] = piece
+        failed = bytearray(len(stretch) // 8 + 1)  # a bit for each position from which no way leads on
+        ids: list[int] = []
+        at, piece, last, base, fits = 0, longest[0], unknown, len(texts), self._fits.get
+        while True:
+            end = at + sizes[piece]
+            fit = fits(last * base + piece)
+            if fit is None:
+                fit = self._compatible(last, piece)
+            if fit and not failed[end >> 3] >> (end & 7) & 1:
+                ids.append(piece)
+                if end == len(stretch):
                     break
-                choice -= 1
-            if choice >= 0:
-                chosen.append(piece)
-                tried.append(choice)
-                at = end
-                choice = len(starts[at]) - 1 if at < len(text) else 0
-            else:
+                at, last, piece = end, piece, longest[end]
+                continue
+            piece = self._shorter[piece]
+            while piece is None:  # a step back, to what begins the piece chosen before
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(chosen.pop())
-                choice = tried.pop() - 1
-        return chosen
+                at -= sizes[ids[-1]]
+                piece = self._shorter[ids.pop()]
+                last = ids[-1] if ids else unknown
+        if unknown in ids:
+            ids = self._spelled(stretch, ids)
+        if len(stretch) <= LONGEST_CACHED:
+            if len(self._words) >= CACHED:
+                self._words, self._older = {}, self._words
+            self._words[stretch] = ids
+        return ids
 
-    def _encoded(self, stretch: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self._pieces(stretch):
-            known = self._ids.get(piece)
-            ids.extend([known] if known is not None else [self._bytes[b] for b in piece.encode()])
-        if len(self._words) >= CACHED:
-            self._words.clear()
-        if len(stretch) <= 64:
-            self._words[stretch] = tuple(ids)
-        return tuple(ids)
+    def _spelled(self, stretch: str, ids: list[int]) -> list[int]:
+        """``ids`` with the bytes of each unknown character in its place."""
+        spelled: list[int] = []
+        at = 0
+        for piece in ids:
+            end = at + self._sizes[piece]
+            known = self._texts[piece]
+            spelled += [piece] if known else [self._bytes[b] for b in stretch[at:end].encode()]
+            at = end
+        return spelled
+
+    def _recalled(self, stretch: str) -> list[int]:
+        """Ids of a stretch that the younger cache lacks."""
+        ids = self._older.get(stretch)
+        if ids is None:
+            return self._encoded(stretch)
+        self._words[stretch] = ids
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without begin or end ids; none for an empty text."""
         if not text:
             return []
         ids: list[int] = []
-        known, encoded = self._words.get, self._encoded
         for stretch in self._stretch.findall(SPACE + text.replace(" ", SPACE)):
-            ids += known(stretch) or encoded(stretch)
+            ids += self._words.get(stretch) or self._recalled(stretch)
         return ids
 
     def decode(self, ids: list[int]) -> str:
