@@ -24,7 +24,7 @@ SPACE = "▁"
 NEVER = float("-inf")
 #: Encoded stretches and checked pairs that a worker keeps, and the longest stretch kept. When full,
 #: the stretches become the older cache, from which those still in use are taken over.
-CACHED = 250_000
+CACHED = 500_000
 LONGEST_CACHED = 64
 
 
@@ -60,8 +60,9 @@ class PieceEncoder:
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self._ids):
             raise ValueError("the model merges across words or lines")
         self._stretch = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self._words: dict[str, list[int]] = {}
-        self._older: dict[str, list[int]] = {}
+        # Each stretch with its ids as numbers and in decimal, joined by commas.
+        self._known: dict[str, tuple[list[int], str]] = {}
+        self._older: dict[str, tuple[list[int], str]] = {}
         self._fits: dict[int, bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -118,10 +119,6 @@ class PieceEncoder:
                 last = ids[-1] if ids else unknown
         if unknown in ids:
             ids = self._spelled(stretch, ids)
-        if len(stretch) <= LONGEST_CACHED:
-            if len(self._words) >= CACHED:
-                self._words, self._older = {}, self._words
-            self._words[stretch] = ids
         return ids
 
     def _spelled(self, stretch: str, ids: list[int]) -> list[int]:
@@ -135,22 +132,25 @@ class PieceEncoder:
             at = end
         return spelled
 
-    def _recalled(self, stretch: str) -> list[int]:
+    def _recalled(self, stretch: str) -> tuple[list[int], str]:
         """Ids of a stretch that the younger cache lacks."""
-        ids = self._older.get(stretch)
-        if ids is None:
-            return self._encoded(stretch)
-        self._words[stretch] = ids
-        return ids
+        found = self._older.get(stretch)
+        if found is None:
+            ids = self._encoded(stretch)
+            found = ids, ",".join(map(str, ids))
+        if len(stretch) <= LONGEST_CACHED:
+            if len(self._known) >= CACHED:
+                self._known, self._older = {}, self._known
+            self._known[stretch] = found
+        return found
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text, without begin or end ids; none for an empty text."""
+    def encode(self, text: str) -> tuple[list[int], str]:
+        """Ids of a text, as numbers and in decimal joined by commas; no begin or end ids."""
         if not text:
-            return []
-        ids: list[int] = []
-        for stretch in self._stretch.findall(SPACE + text.replace(" ", SPACE)):
-            ids += self._words.get(stretch) or self._recalled(stretch)
-        return ids
+            return [], ""
+        known, recall = self._known.get, self._recalled
+        parts = [known(s) or recall(s) for s in self._stretch.findall(SPACE + text.replace(" ", SPACE))]
+        return [i for ids, _ in parts for i in ids], ",".join([digits for _, digits in parts])
 
     def decode(self, ids: list[int]) -> str:
         return self._library.decode(ids) if ids else ""
@@ -197,9 +197,9 @@ def encode_texts(
         for batch in batches:
             made = []
             for value in batch.pop("text"):
-                ids = own.encode(value or "")
+                ids, digits = own.encode(value or "")
                 back = own.decode(ids)
-                made.append((len(ids), sha(",".join(map(str, ids))), sha(back), *((ids, back) if keep_ids else ())))
+                made.append((len(ids), sha(digits), sha(back), *((ids, back) if keep_ids else ())))
             yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(made, columns=names)], axis=1)
 
     if not others:

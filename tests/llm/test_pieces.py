@@ -16,18 +16,23 @@ def encoder():
     return PieceEncoder(read_model())
 
 
+def _check(encoder, text):
+    ids = encoder._library.encode(text)
+    assert encoder.encode(text) == (ids, ",".join(map(str, ids))), repr(text)
+
+
 def test_ids_equal_the_library_on_random_text(encoder):
     rng = random.Random(7)
     letters = "abcdethinog  \n\t.,▁😀ß中0129-'<>\x00"
     for _ in range(3000):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 40)))
-        assert encoder.encode(text) == encoder._library.encode(text), repr(text)
+        _check(encoder, text)
 
 
 def test_runs_of_spaces(encoder):
     for n in range(70):
         for text in (" " * n, " " * n + "the", "a" + " " * n + "é"):
-            assert encoder.encode(text) == encoder._library.encode(text), repr(text)
+            _check(encoder, text)
 
 
 def test_table_of_odd_rows(spark, encoder):
