@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfold.llm import pieces
+from tallyfold.llm import pieces, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -15,3 +16,12 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's count of piece ids, with digests of the ids and of the text decoded again."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")
     return pieces.encode_texts(documents, pieces.read_model())
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's quality measures, the rules that it fails, and whether it is kept."""
+    judged = quality.ledger(_table(spark, tables, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality.fails(version=1).alias("base_failed"), (~quality.fails()).alias("kept"), "failed_rules",
+    )

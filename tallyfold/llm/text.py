@@ -1,4 +1,4 @@
-"""Column expressions shared by the text operators: words, their hashes, and a key for a row."""
+"""Column expressions shared by the text operators: words, and names for passing columns through."""
 
 from __future__ import annotations
 
@@ -6,23 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
-BLANKS = " \t\n\x0b\f\r"
-_BLANK_RUN = "[\\x20\\x09-\\x0D]+"
+_BLANKS = "\\x20\\x09-\\x0D"
+#: Matches a text that holds a word.
+HAS_WORD = f"[^{_BLANKS}]"
 
 
 def words(text: Column | str) -> Column:
     """The words of a text in order; none for an empty or null text."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    return F.array_remove(F.split(text, _BLANK_RUN), "")
-
-
-def word_hashes(text: Column | str) -> Column:
-    """A 64-bit hash of each word of a text, in order."""
-    return F.transform(words(text), lambda w: F.xxhash64(w))
-
-
-def row_key(*columns: str) -> Column:
-    """A 64-bit key made of ``columns``, nulls included; rows equal in all of them share a key."""
-    # xxhash64 skips nulls, so each value is preceded by whether it is there.
-    parts = [p for c in columns for p in (F.col(c).isNull(), F.col(c))]
-    return F.xxhash64(*parts)
+    return F.array_remove(F.split(text, f"[{_BLANKS}]+"), "")
