@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import pieces, quality
+from tallyfold.llm import lines, pieces, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,3 +25,8 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.fails(version=1).alias("base_failed"), (~quality.fails()).alias("kept"), "failed_rules",
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document already has."""
+    return lines.remove_repeated_runs(_table(spark, tables, "documents").select("doc_id", "text"))
