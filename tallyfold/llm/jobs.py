@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import lines, pieces, quality
+from tallyfold.llm import lines, passages, pieces, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -30,3 +30,8 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the runs of lines that an earlier document already has."""
     return lines.remove_repeated_runs(_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's words, how many stand in repeated passages, and a digest of the others."""
+    return passages.remove_repeated_passages(_table(spark, tables, "documents")).drop("kept")
