@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between words: white space; or all of ASCII but letters and digits.
+BLANKS = np.zeros(256, bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -35,17 +37,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(text: bytes, between: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a text starts and ends, in bytes."""
     solid = np.zeros(len(text) + 2, np.int8)
-    solid[1:-1] = ~_BLANK[np.frombuffer(text, np.uint8)]
+    solid[1:-1] = ~between[np.frombuffer(text, np.uint8)]
     edges = np.diff(solid)
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def word_hashes(text: bytes, between: np.ndarray = BLANKS) -> np.ndarray:
     """A hash of each word of a text, in order."""
-    starts, ends = word_spans(text)
+    starts, ends = word_spans(text, between)
     values = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)  # so that a zero byte counts
     return span_hashes(values, starts, ends)
 

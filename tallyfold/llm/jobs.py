@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import lines, passages, pieces, quality
+from tallyfold.llm import benchmarks, lines, passages, pieces, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's words, how many stand in repeated passages, and a digest of the others."""
     return passages.remove_repeated_passages(_table(spark, tables, "documents")).drop("kept")
+
+
+def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    return benchmarks.find_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
