@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import benchmarks, lines, passages, pieces, quality
+from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
 def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
     return benchmarks.find_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the class of near copies that it belongs to."""
+    return near.near_duplicate_classes(_table(spark, tables, "documents"))
