@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality
+from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality, webpages
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -34,7 +34,7 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's words, how many stand in repeated passages, and a digest of the others."""
-    return passages.remove_repeated_passages(_table(spark, tables, "documents")).drop("kept")
+    return passages.remove_repeated_passages(_table(spark, tables, "documents"), keep_text=False)
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,3 +45,8 @@ def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFram
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the class of near copies that it belongs to."""
     return near.near_duplicate_classes(_table(spark, tables, "documents"))
+
+
+def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's main text."""
+    return webpages.main_texts(_table(spark, tables, "pages"))
