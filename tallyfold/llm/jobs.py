@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality, webpages
+from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality, toxicity, webpages
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -50,3 +50,12 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's main text."""
     return webpages.main_texts(_table(spark, tables, "pages"))
+
+
+def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity, learned from labels of four fifths of the ids; the rest is held out."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, tables, "labels").where(~held_out)
+    scored = toxicity.score_texts(documents, toxicity.train(*toxicity.sample_of_label(documents, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
