@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality, toxicity, webpages
 
 
-def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A stored table by name."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's count of piece ids, with digests of the ids and of the text decoded again."""
-    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    documents = table(spark, tables, "documents").select("doc_id", "text")
     return pieces.encode_texts(documents, pieces.read_model())
 
 
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality measures, the rules that it fails, and whether it is kept."""
-    judged = quality.ledger(_table(spark, tables, "documents").select("doc_id", "text"))
+    judged = quality.ledger(table(spark, tables, "documents").select("doc_id", "text"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.fails(version=1).alias("base_failed"), (~quality.fails()).alias("kept"), "failed_rules",
@@ -29,33 +30,33 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the runs of lines that an earlier document already has."""
-    return lines.remove_repeated_runs(_table(spark, tables, "documents").select("doc_id", "text"))
+    return lines.remove_repeated_runs(table(spark, tables, "documents").select("doc_id", "text"))
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's words, how many stand in repeated passages, and a digest of the others."""
-    return passages.remove_repeated_passages(_table(spark, tables, "documents"), keep_text=False)
+    return passages.remove_repeated_passages(table(spark, tables, "documents"), keep_text=False)
 
 
 def documents_with_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
-    return benchmarks.find_items(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return benchmarks.find_items(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the class of near copies that it belongs to."""
-    return near.near_duplicate_classes(_table(spark, tables, "documents"))
+    return near.near_duplicate_classes(table(spark, tables, "documents"))
 
 
 def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's main text."""
-    return webpages.main_texts(_table(spark, tables, "pages"))
+    return webpages.main_texts(table(spark, tables, "pages"))
 
 
 def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity, learned from labels of four fifths of the ids; the rest is held out."""
-    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    documents = table(spark, tables, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = _table(spark, tables, "labels").where(~held_out)
+    labels = table(spark, tables, "labels").where(~held_out)
     scored = toxicity.score_texts(documents, toxicity.train(*toxicity.sample_of_label(documents, labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

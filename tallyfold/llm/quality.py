@@ -79,13 +79,16 @@ def measures(documents: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("p", F.sort_array(F.transform(repeated, place)))
         .select(
             *([F.col("row")[c].alias(c) for c in others]),
-            number(F.size(w)).alias("n_words"),
-            number(F.length(F.array_join(w, ""))).alias("word_chars"),
-            number(F.col("n_symbols")).alias("n_symbols"),
-            number(F.col("n_capitals")).alias("n_capitals"),
-            number(F.size("lines")).alias("n_lines"),
-            number(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-            F.aggregate(new_words, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words"),
+            # Through inline, filters on measures read them; otherwise each one would compute them anew.
+            F.inline(F.array(F.struct(
+                number(F.size(w)).alias("n_words"),
+                number(F.length(F.array_join(w, ""))).alias("word_chars"),
+                number(F.col("n_symbols")).alias("n_symbols"),
+                number(F.col("n_capitals")).alias("n_capitals"),
+                number(F.size("lines")).alias("n_lines"),
+                number(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+                F.aggregate(new_words, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words"),
+            ))),
         )
     )
 
