@@ -15,17 +15,22 @@ import os
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NEVER = float("-inf")
 #: Encoded stretches and checked pairs that a worker keeps, and the longest stretch kept. When full,
 #: the stretches become the older cache, from which those still in use are taken over.
-CACHED = 500_000
+CACHED = 200_000
 LONGEST_CACHED = 64
+#: Characters after which a worker hands on what it has encoded.
+WRITTEN = 4_000_000
 
 
 class PieceEncoder:
@@ -184,25 +189,27 @@ def encode_texts(
     have one of the new names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # a file of fixed size
-    new = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
     if keep_ids:
-        new += ", piece_ids array<int>, decoded string"
-    names = [part.split()[0] for part in new.split(", ")]
-    others = [c for c in documents.columns if c != text and c not in names]
-    rows = documents.select(*(F.struct(*others).alias("row"),) if others else (), F.col(text).alias("text"))
+        kinds |= {"piece_ids": pa.list_(pa.int32()), "decoded": pa.string()}
+    others = [c for c in documents.columns if c != text and c not in kinds]
+    schema = StructType([*(documents.schema[c] for c in others), *(StructField(c, from_arrow_type(kind)) for c, kind in kinds.items())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
-            made = []
-            for value in batch.pop("text"):
-                ids, digits = own.encode(value or "")
+            first, size, made = 0, 0, []
+            for i, value in enumerate(batch.column(len(others)), 1):
+                value = value.as_py() or ""
+                ids, digits = own.encode(value)
                 back = own.decode(ids)
-                made.append((len(ids), sha(digits), sha(back), *((ids, back) if keep_ids else ())))
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(made, columns=names)], axis=1)
-
-    if not others:
-        return rows.mapInPandas(run, new)
-    kept = rows.schema["row"].dataType.simpleString()
-    return rows.mapInPandas(run, f"row {kept}, {new}").select("row.*", *names)
+                made.append((len(ids), sha(digits), sha(back), *((np.array(ids, np.int32), back) if keep_ids else ())))
+                size += len(value)
+                if size >= WRITTEN or i == len(batch):
+                    columns = [pa.array(column, kind) for column, kind in zip(zip(*made), kinds.values())]
+                    kept = batch.slice(first, i - first).columns[: len(others)]
+                    yield pa.RecordBatch.from_arrays([*kept, *columns], [*others, *kinds])
+                    first, size, made = i, 0, []
+
+    return documents.select(*others, F.col(text).alias("text")).mapInArrow(run, schema)
