@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -69,17 +70,22 @@ class Model:
 
 def _features(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that get a vector, and for each text the share of each of them in its mean."""
-    counts = [Counter(text.lower().split()) for text in texts]
-    number = {word: i for i, word in enumerate(dict.fromkeys(word for count in counts for word in count))}
-    buckets, word = subwords(list(number))
-    firsts = np.searchsorted(word, np.arange(len(number) + 1))
-
-    def grams_of(count: Counter) -> tuple[np.ndarray, np.ndarray]:
-        words = np.fromiter((number[w] for w in count), np.int64, len(count))
-        sizes = firsts[words + 1] - firsts[words]
+    number: dict[str, int] = {}  # of each word; texts keep numbers, as the same string in many texts is long
+    counts = []
+    for text in texts:
+        count = Counter(text.lower().split())
+        words = np.fromiter((number.setdefault(word, len(number)) for word in count), np.int64, len(count))
+        counts.append((words.astype(np.int32), np.fromiter(count.values(), np.int32, len(count))))
+    parts = [subwords(some) for some in batched(number, 10_000)]
+    buckets = np.concatenate([buckets.astype(np.int32) for buckets, _ in parts] or [np.zeros(0, np.int32)])
+    sizes_of = np.concatenate([np.bincount(word) for _, word in parts] or [np.zeros(0, np.int64)])
+    firsts = np.r_[0, np.cumsum(sizes_of)]
+
+    def grams_of(count: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        words, times = count
+        sizes = sizes_of[words]
         places = np.arange(sizes.sum()) + np.repeat(firsts[words] - np.cumsum(sizes) + sizes, sizes)
-        share = np.fromiter(count.values(), float, len(count)) / max(1, count.total())
-        return buckets[places], np.repeat(share / sizes, sizes)
+        return buckets[places], np.repeat(times / max(1, times.sum()) / sizes, sizes)
 
     texts_with = np.zeros((2, 1 << BUCKET_BITS))
     for count, label in zip(counts, labels):
@@ -94,7 +100,7 @@ def _features(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.
     chosen = chosen[evidence[chosen] >= EVIDENCE]
     column = np.full(1 << BUCKET_BITS, len(chosen))
     column[chosen] = np.arange(len(chosen))
-    rows = np.zeros((len(texts), len(chosen)))
+    rows = np.zeros((len(texts), len(chosen)), np.float32)
     for i, count in enumerate(counts):
         grams, share = grams_of(count)
         rows[i] = np.bincount(column[grams], share, len(chosen) + 1)[:-1]
