@@ -89,12 +89,14 @@ def components(links: DataFrame) -> DataFrame:
 def _groups(texts: DataFrame) -> DataFrame:
     """For each text hash (copy) that has a near copy, the least text hash of its group: node and root."""
     keys = stored(texts.mapInPandas(_keys_of_texts, "copy long, keys array<long>"), "band-keys")
-    members = keys.select("copy", F.posexplode("keys").alias("band", "key")).distinct()
-    # Even and odd bands put texts in another order, so a group of copies has few centres in all its
-    # buckets, but no text's links hang on a single comparison.
-    order = F.struct(F.xxhash64("copy", F.col("band") % 2).alias("order"), "copy")
-    centres = members.groupBy("key").agg(F.min(order)["copy"].alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.drop("band").join(centres.drop("n"), "key"), "buckets")
+    members = keys.select("copy", F.explode("keys").alias("key")).distinct()
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "key"), "shared-bands")
+    # A bucket's centre is its text with the most company over all bands. In a group of copies that is
+    # the text they were made from, or the one most like it, so nearly all are near copies of the centre.
+    company = shared.groupBy("copy").agg(F.sum("n").alias("company"))
+    centres = shared.join(company, "copy").groupBy("key").agg(F.max(F.struct("company", "copy"))["copy"].alias("centre"))
+    buckets = stored(shared.drop("n").join(centres, "key"), "buckets")
     pairs = buckets.where("copy <> centre").select(F.col("centre").alias("a"), F.col("copy").alias("b")).distinct()
     involved = buckets.select("copy").distinct()
     texts = stored(texts.dropDuplicates(["copy"]).join(involved, "copy", "left_semi"), "candidate-texts")
