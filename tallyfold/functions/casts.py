@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # YYYY-MM-DD alone or followed by 'T' and a time of day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
+ISO_DATE_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?\z"
+)
 
 # 'YYYY-MM-DD HH:MM:SS[.ffffff]' with an optional UTC offset, as the clean exports write it.
 EXPORT_TIMESTAMP_TEXT = (
@@ -51,9 +53,13 @@ def int_lenient(c: Column | str) -> Column:
     the signed 32-bit range, '1,234', '12d', 'NaN', 'NA' and '' give NULL.
     """
     text = F.trim(_col(c).cast("string"), F.lit(WHITE_SPACE))
+    # The digits before the point are read as they are: a double would round long fractions up.
+    whole = F.regexp_extract(text, "^[+-]?[0-9]*", 0)
+    plain = F.when(whole.rlike("[0-9]"), whole.try_cast("int")).otherwise(F.lit(0))
     value = text.try_cast("double")
     in_range = (value > F.lit(float(INT_MIN) - 1.0)) & (value < F.lit(float(INT_MAX) + 1.0))
-    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, value).cast("int")
+    scientific = F.when(in_range, value).cast("int")
+    return F.when(text.rlike(DECIMAL_NUMBER), F.when(text.rlike("[eE]"), scientific).otherwise(plain))
 
 
 def date_lenient(c: Column | str) -> Column:

@@ -92,6 +92,8 @@ def clean_landed_stream(
 ) -> DataFrame:
     """A stream of clean rows from the raw rows landing in ``landing``, each with its load label.
 
+    The label ends in the instant of the micro-batch, so rows of a load that land after its first
+    ones were applied form a load of their own, and are applied too.
     ``ingested_at`` is the instant of the micro-batch that cleaned the row.
     """
     reader = spark.readStream.schema(landed_raw_schema(spec))
@@ -99,7 +101,8 @@ def clean_landed_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(landing)
     clean = clean_feed(raw, spec, carry=CARRY, stamp=batch_instant())
-    return clean.withColumn(LOAD, load_label())
+    taken_up = F.date_format("ingested_at", "yyyyMMddHHmmssSSSSSS")
+    return clean.withColumn(LOAD, F.concat(load_label(), F.lit("_"), taken_up))
 
 
 @dataclass

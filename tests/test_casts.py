@@ -55,6 +55,8 @@ def test_date_lenient(spark):
         ("", None),
         (None, None),
         ("2024-1-6", None),
+        ("2024-01-06\n", None),
+        ("2024-01-06T99:99", None),
     ]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
     got = dict(df.select("i", date_lenient("t").cast("string")).collect())
@@ -73,3 +75,12 @@ def test_casts_are_codegen_expressions(spark):
     df = spark.range(3).select(F.col("id").cast("string").alias("t"))
     plan = df.select(int_lenient("t"), date_lenient("t"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_integers_are_cut_not_rounded(spark):
+    cases = {
+        "11.99999999999999999": 11, "2147483647.99999999": 2147483647, "-2147483648.5": -2147483648,
+        "2147483648": None, "-.5": 0, "+7.": 7, "1.5e3": 1500, "9e99": None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.n for r in df.select("t", int_lenient("t").alias("n")).collect()} == cases

@@ -28,9 +28,9 @@ def record(seq, **over):
         mmwryear="2024",
         mmwrweek="1",
         week_ending_date="2024-01-06",
-        all_cause="60179",
-        natural_cause="55010",
-        diseases_of_heart_i00_i09="14204",
+        all_cause="812",
+        natural_cause="771",
+        diseases_of_heart_i00_i09="164",
         covid_19_u071_multiple_cause_of_death="0",
         covid_19_u071_underlying_cause_of_death="0",
         footnote=None,
@@ -71,7 +71,7 @@ def test_clean_feed_rows_and_columns(spark):
     got = {r["row_seq"]: r for r in clean.collect()}
     assert sorted(got) == [1, 4, 5, 6]
     assert clean.count() == 5
-    assert got[1]["all_cause_deaths"] == 60179 and str(got[1]["week_ending_date"]) == "2024-01-06"
+    assert got[1]["all_cause_deaths"] == 812 and str(got[1]["week_ending_date"]) == "2024-01-06"
     assert got[4]["natural_cause_deaths"] is None and got[4]["week_ending_date"] is None
     assert got[5]["all_cause_deaths"] is None
     assert got[6]["jurisdiction"] == "alpha province "

@@ -130,3 +130,13 @@ def test_page_stream_holds_runs_until_stop_page(spark, scratch):
     assert release_complete_runs(spark, store, out) == []
     got = released_records(spark, out).collect()
     assert [(r["run_id"], r["seq"], r["jurisdiction_of_occurrence"]) for r in got] == [(1, 0, "A")]
+
+
+def test_load_that_lands_in_two_parts_is_applied_whole(spark, scratch):
+    landing = f"{scratch}/landing"
+    refresh = Refresh(spark, landing, empty_table(spark, f"{scratch}/table"))
+    for part in (WAVE1[:1], WAVE1[1:]):
+        land(spark, part, landing)
+        refresh.run()
+    got = {r["jurisdiction"]: r["all_cause_deaths"] for r in refresh.table.read().collect()}
+    assert got == {"A": 11, "B": 5}
