@@ -2,9 +2,9 @@
 
 Texts whose signatures agree in a whole band are candidates. In each band's bucket all texts are
 compared with one centre, not with one another, so a bucket's work grows with its size. What that
-could miss is made up for exactly: distance is a metric, so two texts of a bucket can only be near
-copies if their distances to the centre differ by no more than the limit. Of those pairs, the ones
-that are not in one group yet are compared as well.
+could miss is made up for exactly: where some text of a bucket is no near copy of the centre, all its
+texts are joined on their rarest shingles, of which near copies always share one. Texts that only
+have a common passage do not meet there. Pairs that are not in one group yet are compared as well.
 """
 
 from __future__ import annotations
@@ -86,6 +86,31 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small.union(least).distinct(), "links")
 
 
+def _shingles_of_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(shingles=[shingles(text).view(np.int64) for text in batch.pop("text")])
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """For each text (copy, root, text) its size and, with their places, its rarest shingles: one more than a near copy may lack.
+
+    So two near copies always have one of these in common, as both order their shingles alike. Of the
+    smaller text, even fewer are enough, as it shares most of its own: those are marked as first.
+    Shingles that no other text has are left out at the end.
+    """
+    held = stored(texts.select("copy", "root", "text").mapInPandas(_shingles_of_texts, "copy long, root long, shingles array<long>"), "shingles")
+    each = held.select("copy", "root", F.explode("shingles").alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    ordered = counted.groupBy("copy", "root").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    size = F.size("ordered")
+    enough = lambda shared: size - F.ceil(size * shared - 1e-9).cast("int") + 1
+    rare = ordered.select(
+        "copy", "root", size.alias("size"), enough(2 * SIMILARITY / (1 + SIMILARITY)).alias("firsts"),
+        F.posexplode(F.slice("ordered", F.lit(1), enough(SIMILARITY))).alias("at", "s"),
+    )
+    return stored(rare.where("s.n > 1").select("copy", "root", "size", "s.shingle", "at", F.expr("at < firsts").alias("first")), "rare-shingles")
+
+
 def _groups(texts: DataFrame) -> DataFrame:
     """For each text hash (copy) that has a near copy, the least text hash of its group: node and root."""
     keys = stored(texts.mapInPandas(_keys_of_texts, "copy long, keys array<long>"), "band-keys")
@@ -104,20 +129,19 @@ def _groups(texts: DataFrame) -> DataFrame:
     links = compared.where(F.col("similarity") >= SIMILARITY)
     found = components(links)
 
-    # Pairs that no centre has settled: one of them is in another group than the centre.
-    far = compared.select(F.col("a").alias("centre"), F.col("b").alias("copy"), (1 - F.col("similarity")).alias("far"))
+    # Texts in a bucket with one that is in another group than the centre may have links that no centre shows.
     of = lambda column: found.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root"))
-    placed = (
-        buckets.join(far, ["centre", "copy"], "left").join(of("copy"), "copy", "left").join(of("centre"), "centre", "left")
-        .select("key", "copy", "centre", F.coalesce("far", F.lit(0.0)).alias("far"), F.coalesce("copy_root", "copy").alias("root"),
-                F.coalesce("centre_root", "centre").alias("centre_root"))
-    )
-    outside = placed.where("root <> centre_root").select(
-        "key", F.col("copy").alias("a"), F.col("far").alias("far_a"), F.col("root").alias("root_a")
+    placed = buckets.join(of("copy"), "copy", "left").join(of("centre"), "centre", "left").select(
+        "key", "copy", F.coalesce("copy_root", "copy").alias("root"), F.coalesce("centre_root", "centre").alias("centre_root")
     )
-    within_reach = F.abs(F.col("far_a") - F.col("far")) <= 1 - SIMILARITY + 1e-9
-    missed = outside.join(placed, "key").where(within_reach & (F.col("root_a") != F.col("root")) & (F.col("copy") != F.col("centre")))
-    missed = missed.select(F.least("a", "copy").alias("a"), F.greatest("a", "copy").alias("b")).distinct()
+    unsettled = placed.where("root <> centre_root").select("key").distinct()
+    rare = _rare_shingles(texts.join(placed.join(unsettled, "key", "left_semi").select("copy", "root").distinct(), "copy"))
+    smaller = rare.where("first").select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("copy", "root", "size", "at")))
+    larger = (F.col("root") != F.col("root_b")) & (F.struct("size", "copy") > F.struct("size_b", "copy_b"))
+    # From the first shingle that two texts share, both must have as many left as near copies share.
+    left = F.least(F.col("size") - F.col("at"), F.col("size_b") - F.col("at_b"))
+    enough = left >= (F.col("size") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    missed = rare.join(smaller, "shingle").where(larger & enough).select(F.col("copy").alias("a"), F.col("copy_b").alias("b")).distinct()
     more = _compared(missed, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b")
     if more.isEmpty():
         return found
