@@ -23,7 +23,8 @@ from tallyfold.operators.clean import (
 )
 from tallyfold.plans.inputs import read_table
 from tallyfold.sources.pages import parse_page_records as decode_page_records
-from tallyfold.sources.pages import pages_read, read_feed_records, run_outcomes
+from tallyfold.sinks.files import write_dated_snapshots
+from tallyfold.sources.pages import read_feed_records, record_keys, run_ends, run_outcomes
 from tallyfold.spec import MORTALITY, FeedSpec
 from tallyfold.workspace import new_folder
 
@@ -151,28 +152,32 @@ def page_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: run_id, run_date, pages_read, records landed and succeeded (no snapshot written)."""
-    pages = read_table(spark, root, "feed_pages")
-    outcomes = run_outcomes(pages)
-    bodies = pages_read(pages).where(F.col("http_status") == 200)
-    records = bodies.groupBy("run_id").agg(
-        F.sum(F.size(F.from_json("body", T.ArrayType(T.StringType())))).alias("records")
-    )
-    return (
-        outcomes.join(records, "run_id", "left")
-        .select(
-            "run_id",
-            "run_date",
-            F.col("pages_read").cast("int").alias("pages_read"),
-            F.when(F.col("succeeded"), F.coalesce(F.col("records"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("bigint")
-            .alias("records"),
-            "succeeded",
-        )
+    """Per run: run_id, run_date, pages_read, records and succeeded."""
+    return run_outcomes(read_table(spark, root, "feed_pages")).select(
+        "run_id", "run_date", F.col("pages_read").cast("int").alias("pages_read"), "records", "succeeded"
     )
 
 
+def land_feed_runs(pages: DataFrame, landing: str) -> None:
+    """Land the records of each run date as its raw snapshot, every JSON key a text column.
+
+    Of several successful runs of one date, the one requested last owns the snapshot. ``seq`` orders
+    the records as fetched. Snapshots of other dates in ``landing`` stay as they are, and so does
+    that of a date whose run has no records.
+    """
+    latest = F.max_by("run_id", F.struct("first_requested_at", "run_id"))
+    owners = run_ends(pages).where("succeeded").groupBy("run_date").agg(latest.alias("run_id"))
+    owned = pages.join(owners.select("run_id"), "run_id", "left_semi")
+    records = read_feed_records(owned, record_keys(owned))
+    write_dated_snapshots(records.drop("run_id"), landing, "run_date")
+
+
+def extract_feed_runs(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Land every run date's snapshot (in a fresh folder unless one is named) and report each run."""
+    land_feed_runs(read_table(spark, root, "feed_pages"), landing or new_folder(spark, "snapshots"))
+    return feed_run_outcomes(spark, root)
+
+
 # Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
 # Integer text rule: trimmed decimal text, truncated toward zero, inside the 32-bit range.
 INT_TEXT_SQL = (

@@ -220,9 +220,13 @@ def _load_batches_into(
         version = table.write_candidate(result.table)
         written = table.read_candidate(version)
     changes = _change_rows(result, before, written)
+    records = [{**c, "version": version} for c in changes]
     if result.applied:
-        table.publish(version, changes[-1]["rows_after"], max_id=max_id_after(result, changes))
-    table.log_loads([{**c, "version": version} for c in changes])
+        table.publish(
+            version, changes[-1]["rows_after"], max_id=max_id_after(result, changes), loads=records
+        )
+    else:
+        table.log_loads(records)
     return table.read()
 
 

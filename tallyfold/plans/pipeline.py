@@ -26,7 +26,7 @@ from tallyfold.plans.inputs import read_table
 from tallyfold.plans.loads import stored_table
 from tallyfold.sinks.files import SNAPSHOT_LABEL, read_dated_snapshots, write_dated_snapshots
 from tallyfold.sinks.tables import VersionedTable
-from tallyfold.sources.pages import read_feed_records, run_outcomes
+from tallyfold.sources.pages import read_feed_records, run_ends
 from tallyfold.spec import MORTALITY, FeedSpec
 from tallyfold.workspace import new_folder
 
@@ -40,7 +40,7 @@ def choose_run(pages: DataFrame, run_id: int | None = None) -> tuple[int, date]:
 
     Raises :class:`FeedRunFailed` when the chosen run did not succeed.
     """
-    outcomes = run_outcomes(pages)
+    outcomes = run_ends(pages)
     if run_id is None:
         best = (
             outcomes.where(F.col("succeeded"))

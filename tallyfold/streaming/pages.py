@@ -56,18 +56,24 @@ def take_pages(spark: SparkSession, watched: str, store: str, checkpoint: str) -
 
 
 def complete_runs(store: DataFrame) -> DataFrame:
-    """Runs whose stop page has arrived with no error page before it: run_id and stop_offset.
+    """Runs whose stop page and all pages before it have arrived, none an error: run_id, stop_offset.
 
-    Reads only the page headers and kinds of the store (no bodies), in one partial aggregate.
+    Reads only the page headers and kinds of the store, no bodies. Pages arrive in any order: a run
+    waits until the pages that are there reach from offset 0 to the stop without a gap.
     """
-    per_run = store.groupBy("run_id").agg(
-        F.min(F.when(F.col("page_kind") == "stop", F.col("page_offset"))).alias("stop_offset"),
-        F.min(F.when(F.col("page_kind") == "error", F.col("page_offset"))).alias("error_offset"),
+    at = store.groupBy("run_id", "page_offset").agg(
+        F.max("page_limit").alias("page_limit"),
+        F.bool_or(F.col("page_kind") == "stop").alias("stop"),
+        F.bool_or(F.col("page_kind") == "error").alias("error"),
     )
-    ok = F.col("stop_offset").isNotNull() & (
-        F.col("error_offset").isNull() | (F.col("error_offset") > F.col("stop_offset"))
+    ends = at.groupBy("run_id").agg(
+        F.min(F.when(F.col("stop"), F.col("page_offset"))).alias("stop_offset"),
+        F.min(F.when(F.col("error"), F.col("page_offset"))).alias("error_offset"),
     )
-    return per_run.where(ok).select("run_id", "stop_offset")
+    ok = F.col("error_offset").isNull() | (F.col("error_offset") > F.col("stop_offset"))
+    before = F.when(F.col("page_offset") < F.col("stop_offset"), F.col("page_limit")).otherwise(0)
+    covered = at.join(ends.where(ok), "run_id").groupBy("run_id", "stop_offset").agg(F.sum(before).alias("covered"))
+    return covered.where("covered >= stop_offset").select("run_id", "stop_offset")
 
 
 def release_complete_runs(

@@ -8,12 +8,11 @@ load. A run of :meth:`Refresh.run` does two things:
    Parquet sink partitioned by load, with a checkpoint (each landed file is cleaned once);
 2. folds every clean load that the table's load record does not hold yet into the table, in
    ascending (``landed_at``, ``snapshot_date``) order, each load stamped with its own
-   ``landed_at``, publishes the new version and records one row per load.
+   ``landed_at``, and publishes the new version together with one record per load.
 
 The stored table and its load record are the only state; nothing is kept in executor memory
-between runs and no watermark drops old weeks. Because a load's time is its ``landed_at``, applying
-a load again (after a stop between publishing and recording) changes nothing, so a restart may
-replay work but never loses or doubles it. Several pending loads are folded in one aggregate and
+between runs and no watermark drops old weeks. A stop before the commit leaves the loads pending and
+readers on the previous version; a stop after it leaves nothing to replay. Several pending loads are folded in one aggregate and
 one join (see :func:`tallyfold.operators.merge.fold_loads`), which gives the same table as
 applying them one at a time.
 """
@@ -152,11 +151,11 @@ class Refresh:
             raise
         return sorted(labels - self.table.logged_loads())
 
-    def apply_pending(self, record: bool = True) -> list[dict]:
-        """Fold every pending load into the table, publish, and (unless told not to) record them.
+    def apply_pending(self, publish: bool = True) -> list[dict]:
+        """Fold every pending load into the table, then publish and record them in one commit.
 
         Returns one dict per load: load, status, rows, inserted, updated, untouched, rows_after.
-        ``record=False`` leaves the loads pending, as a run stopped right after publishing would.
+        ``publish=False`` leaves the loads pending, as a run stopped just before that commit would.
         """
         todo = self.pending_loads()
         if not todo:
@@ -172,24 +171,15 @@ class Refresh:
             version = self.table.write_candidate(result.table)
             written = self.table.read_candidate(version)
         changes = change_counts(result, self.spec, before, written)
+        if not publish:
+            return changes
+        records = [{**c, "version": version, "batch_rows": c["rows"]} for c in changes]
         if result.applied:
-            self.table.publish(version, changes[-1]["rows_after"], max_id=max_id_after(result, changes))
-        if record:
-            self.table.log_loads(
-                [
-                    dict(
-                        load=c["load"],
-                        status=c["status"],
-                        version=version,
-                        batch_rows=c["rows"],
-                        inserted=c["inserted"],
-                        updated=c["updated"],
-                        untouched=c["untouched"],
-                        rows_after=c["rows_after"],
-                    )
-                    for c in changes
-                ]
+            self.table.publish(
+                version, changes[-1]["rows_after"], max_id=max_id_after(result, changes), loads=records
             )
+        else:
+            self.table.log_loads(records)
         return changes
 
     def run(self, max_files_per_trigger: int | None = None) -> list[dict]:

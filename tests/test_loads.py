@@ -1,6 +1,6 @@
 import glob
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.quality import QualityGateError, fresh_within, max_null_rate, min_rows
 from tallyfold.plans import loads, pipeline
 from tallyfold.plans.inputs import read_table
+from tallyfold.sinks.tables import VersionedTable, table_at
 from tallyfold.spec import MORTALITY
 
 NOW = datetime(2026, 12, 31, 12, 0, 0)
@@ -73,3 +74,21 @@ def test_create_if_absent(spark, tables):
     assert [r["data_type"] for r in sorted(by_state["empty"], key=lambda r: r["position"])] == [
         "bigint", "int", "int", "date", "string", "int", "int", "int", "int", "int", "timestamp", "timestamp"
     ]
+
+
+def test_stop_right_after_publishing_applies_no_batch_again(spark, tables, monkeypatch):
+    table = loads.stored_table(spark, tables)
+    publish = VersionedTable.publish
+
+    def stopped(*args, **kwargs):
+        publish(*args, **kwargs)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "publish", stopped)
+        with pytest.raises(InterruptedError):
+            loads.resume_batches(table, spark, tables, NOW)
+    restarted = table_at(spark, table.location, table.schema)
+    loaded = rows(restarted.read())
+    assert restarted.load_log().where("status = 'applied'").count() > 0
+    assert rows(loads.resume_batches(restarted, spark, tables, NOW + timedelta(days=1))) == loaded

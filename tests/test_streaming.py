@@ -72,10 +72,11 @@ def test_refresh_restart_and_replay_match_one_batch(spark, scratch):
     refresh.take_landed()
     land(spark, WAVE3 + NULL_KEY_LOAD, landing)
     refresh.take_landed()
-    refresh.apply_pending(record=False)
     published = snapshot(refresh.table.read())
-    assert refresh.run()
+    refresh.apply_pending(publish=False)
     assert snapshot(refresh.table.read()) == published
+    assert refresh.run()
+    assert [r["inserted"] for r in refresh.change_log().orderBy("landed_at").collect()] == [2, 1, 0]
     assert refresh.run() == []
     expected = batch_reference(spark, WAVE1 + WAVE2 + WAVE3 + NULL_KEY_LOAD, f"{scratch}/batch")
     assert without_ids(refresh.table.read()) == without_ids(expected)
@@ -140,3 +141,17 @@ def test_load_that_lands_in_two_parts_is_applied_whole(spark, scratch):
         refresh.run()
     got = {r["jurisdiction"]: r["all_cause_deaths"] for r in refresh.table.read().collect()}
     assert got == {"A": 11, "B": 5}
+
+
+def test_page_stream_waits_for_pages_that_arrive_after_the_stop(spark, scratch):
+    def land_page(pid, offset, text):
+        row = (pid, 1, date(2024, 1, 4), offset, 1000, datetime(2024, 1, 4, 6, 0, pid), 200, text)
+        spark.createDataFrame([row], PAGE_SCHEMA).write.mode("append").parquet(f"{scratch}/pages")
+        take_pages(spark, f"{scratch}/pages", f"{scratch}/store", f"{scratch}/ckpt")
+        return release_complete_runs(spark, f"{scratch}/store", f"{scratch}/out")
+
+    assert land_page(1, 0, '[{"mmwryear": "2024"}]') == []
+    assert land_page(2, 2000, "[]") == []
+    assert land_page(3, 1000, '[{"mmwryear": "2025"}]') == [1]
+    got = released_records(spark, f"{scratch}/out").collect()
+    assert sorted((r["seq"], r["mmwryear"]) for r in got) == [(0, "2024"), (1000, "2025")]
