@@ -13,10 +13,15 @@ def _expected(rows, run):
         lines = text.split("\n")
         held = [i for i, line in enumerate(lines) if line.strip(" \t\n\x0b\x0c\r")]
         gone = set()
-        for k in range(len(held) - run + 1):
-            window = tuple(lines[i] for i in held[k : k + run])
-            if seen.setdefault(window, (id, k)) != (id, k):
-                gone.update(held[k : k + run])
+        for size in range(1, run + 1):
+            for k in range(len(held) - size + 1):
+                window = tuple(lines[i] for i in held[k : k + size])
+                if size < run and len(" ".join(window).split()) < 50:
+                    continue
+                if seen.setdefault(window, (id, k)) != (id, k):
+                    gone.update(held[k : k + size])
+        if 0 < len(held) < run and seen.setdefault(("whole", *(lines[i] for i in held)), id) != id:
+            gone.update(held)
         left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         result.append((id, left if not gone or left.strip(" \t\n\x0b\x0c\r") else "", len(gone)))
     return result
@@ -32,5 +37,26 @@ def test_equals_comparing_all_windows(spark):
     assert {(r.doc_id, r.text, r.n_lines_removed) for r in got} == set(_expected(rows, 3))
 
 
+def test_long_passages_and_short_copies(spark):
+    long, half = " ".join(map(str, range(50))), " ".join(map(str, range(25)))
+    texts = [
+        f"{long}\nfirst", f"second\n{long}", long, f"{half}\n{half} a\nthird", f"fourth\n{half}\n\n{half} a", f"fifth\n{half}",
+        "a short text", "a short text", "a short text\nwith more", "with more",
+    ]
+    got = remove_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.text, r.n_lines_removed) for r in sorted(got)] == [
+        (texts[0], 0), ("second", 1), ("", 1), (texts[3], 0), ("fourth\n", 2), (texts[5], 0),
+        (texts[6], 0), ("", 1), (texts[8], 0), (texts[9], 0),
+    ]
+
+
+def test_equals_comparing_all_windows_of_long_lines(spark):
+    rng = random.Random(5)
+    lines = ["a " * n for n in (1, 20, 24, 25, 26, 30, 49, 50, 60)] + [""]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 6)))) for i in range(80)]
+    got = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == set(_expected(rows, 3))
+
+
 def test_empty_table(spark):
     assert remove_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
