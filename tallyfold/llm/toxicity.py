@@ -4,9 +4,9 @@ A word's vector is the mean of the vectors of its character n-grams and of the w
 vector the mean over its words. Vectors and softmax are trained together. A misspelt word that was
 never seen still shares most n-grams with the right spelling, and so most of its vector.
 
-Only n-grams whose share of the texts differs clearly between the labels get a vector; that of all
-others stays zero. Most texts hold thousands of n-grams that no other text has, and vectors for those
-would learn single texts by heart.
+All n-grams that several labelled texts have get a vector; those of a single text would only learn it
+by heart. Most n-grams differ between the labels by chance. Decay holds their weights back, and holds
+them back less the more clearly an n-gram's share of the texts differs, with no bar that it must pass.
 """
 
 from __future__ import annotations
@@ -29,9 +29,8 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 #: Texts of each label that are learned from, at most.
 SAMPLE = 2500
-#: N-grams that get a vector, at most, and the standard errors by which their shares must differ.
-TRAINED = 1024
-EVIDENCE = 8.0
+#: Power of the evidence for an n-gram, in standard errors, by which its input to the training grows.
+TRUST = 3
 STEPS = 300
 RATE = 0.05
 DECAY = 0.1
@@ -68,69 +67,80 @@ class Model:
         return np.bincount(word, self.weights[buckets], len(words)) / np.bincount(word, minlength=len(words))
 
 
-def _features(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that get a vector, and for each text the share of each of them in its mean."""
-    number: dict[str, int] = {}  # of each word; texts keep numbers, as the same string in many texts is long
-    counts = []
-    for text in texts:
-        count = Counter(text.lower().split())
-        words = np.fromiter((number.setdefault(word, len(number)) for word in count), np.int64, len(count))
-        counts.append((words.astype(np.int32), np.fromiter(count.values(), np.int32, len(count))))
-    parts = [subwords(some) for some in batched(number, 10_000)]
-    buckets = np.concatenate([buckets.astype(np.int32) for buckets, _ in parts] or [np.zeros(0, np.int32)])
-    sizes_of = np.concatenate([np.bincount(word) for _, word in parts] or [np.zeros(0, np.int64)])
-    firsts = np.r_[0, np.cumsum(sizes_of)]
-
-    def grams_of(count: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        words, times = count
-        sizes = sizes_of[words]
-        places = np.arange(sizes.sum()) + np.repeat(firsts[words] - np.cumsum(sizes) + sizes, sizes)
-        return buckets[places], np.repeat(times / max(1, times.sum()) / sizes, sizes)
-
-    texts_with = np.zeros((2, 1 << BUCKET_BITS))
-    for count, label in zip(counts, labels):
-        seen = np.zeros(1 << BUCKET_BITS, bool)
-        seen[grams_of(count)[0]] = True
-        texts_with[label] += seen
-    of_label = np.bincount(labels, minlength=2)[:, None]
-    shares, mean = texts_with / of_label, texts_with.sum(0) / len(labels)
-    error = np.sqrt(mean * (1 - mean) * (1 / of_label).sum()) + 1e-9
-    evidence = np.abs(shares[1] - shares[0]) / error
-    chosen = np.argsort(-evidence, kind="stable")[:TRAINED]
-    chosen = chosen[evidence[chosen] >= EVIDENCE]
-    column = np.full(1 << BUCKET_BITS, len(chosen))
-    column[chosen] = np.arange(len(chosen))
-    rows = np.zeros((len(texts), len(chosen)), np.float32)
-    for i, count in enumerate(counts):
-        grams, share = grams_of(count)
-        rows[i] = np.bincount(column[grams], share, len(chosen) + 1)[:-1]
-    return chosen, rows
+class _Features:
+    """The share of each n-gram in each text's mean, kept as words of texts and n-grams of words."""
+
+    def __init__(self, texts: Sequence[str]):
+        number: dict[str, int] = {}  # of each word; texts keep numbers, as the same string in many texts is long
+        words, shares = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+        for text in texts:
+            count = Counter(text.lower().split())
+            words.append(np.fromiter((number.setdefault(word, len(number)) for word in count), np.int32, len(count)))
+            shares.append(np.fromiter(count.values(), np.float32, len(count)) / max(1, count.total()))
+        parts = [subwords(some) for some in batched(number, 10_000)]
+        self.buckets = np.concatenate([np.zeros(0, np.int32), *(buckets.astype(np.int32) for buckets, _ in parts)])
+        self.sizes = np.concatenate([np.zeros(0, np.int64), *(np.bincount(word) for _, word in parts)])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.words, self.shares = np.concatenate(words), np.concatenate(shares)
+        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(some) for some in words[1:]])
+        self.by_text = words[1:]
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each text the sum of its n-grams' weights, each times its share."""
+        if not len(self.sizes):
+            return np.zeros(len(self.by_text))
+        of_word = np.add.reduceat(weights[self.buckets], self.firsts) / self.sizes
+        return np.bincount(self.text, self.shares * of_word[self.words], len(self.by_text))
+
+    def slopes(self, errors: np.ndarray) -> np.ndarray:
+        """For each bucket the sum of the texts' errors, each times the bucket's share."""
+        of_word = np.bincount(self.words, self.shares * errors[self.text], len(self.sizes)) / self.sizes
+        return np.bincount(self.buckets, np.repeat(of_word, self.sizes), 1 << BUCKET_BITS)
+
+    def scales(self, labels: np.ndarray) -> np.ndarray:
+        """What each bucket's shares are multiplied by in training; 0 for those that fewer than two texts have."""
+        texts_with = np.zeros((2, 1 << BUCKET_BITS))
+        for words, label in zip(self.by_text, labels):
+            sizes = self.sizes[words]
+            seen = np.zeros(1 << BUCKET_BITS, bool)
+            seen[self.buckets[np.arange(sizes.sum()) + np.repeat(self.firsts[words] - np.cumsum(sizes) + sizes, sizes)]] = True
+            texts_with[label] += seen
+        of_label = np.bincount(labels, minlength=2)[:, None]
+        shares, mean = texts_with / of_label, texts_with.sum(0) / len(labels)
+        error = np.sqrt(mean * (1 - mean) * (1 / of_label).sum()) + 1e-9
+        trust = (np.abs(shares[1] - shares[0]) / error) ** TRUST
+        usual = self.slopes(np.full(len(labels), 1 / len(labels))) / np.sqrt(np.maximum(mean, 1e-9))
+        return np.where(texts_with.sum(0) > 1, trust / max(trust.max(), 1e-9) / np.maximum(usual, 1e-12), 0)
 
 
 def train(texts: Sequence[str], labels: Sequence[int], seed: int = 0) -> Model:
-    """Fits vectors and softmax together, by gradient descent with Adam's step sizes."""
+    """Fits vectors and softmax together, by gradient descent with Adam's step sizes.
+
+    Of two labels only the difference between their columns of the softmax matters, so that is kept.
+    """
     labels = np.asarray(labels, np.int64)
     weights = np.zeros(1 << BUCKET_BITS)
     if len(np.unique(labels)) < 2:  # nothing to tell apart
         return Model(weights, 5.0 if labels.any() else -5.0)
-    chosen, rows = _features(texts, labels)
-    scale = 1 / max(rows.std(), 1e-9)
-    rows, target = (rows * scale).astype(np.float32), np.eye(2, dtype=np.float32)[labels]
+    features = _Features(texts)
+    scales = features.scales(labels)
+    chosen = np.flatnonzero(scales)
+    scales = scales[chosen]
     rng = np.random.default_rng(seed)
-    start = [rng.normal(0, 0.01, (len(chosen), DIMENSIONS)), rng.normal(size=(DIMENSIONS, 2)), np.zeros(2)]
+    start = [rng.normal(0, 0.01, (len(chosen), DIMENSIONS)), rng.normal(size=DIMENSIONS), np.zeros(1)]
     vectors, softmax, bias = values = [v.astype(np.float32) for v in start]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     for step in range(1, STEPS + 1):
-        means = rows @ vectors
-        logits = means @ softmax + bias
-        chance = np.exp(logits - logits.max(1, keepdims=True))
-        error = ((chance / chance.sum(1, keepdims=True) - target) / len(labels)).astype(np.float32)
-        for value, (first, second), slope in zip(values, moments, (rows.T @ (error @ softmax.T), means.T @ error, error.sum(0))):
+        weights[chosen] = np.einsum("gd,d->g", vectors, softmax) * scales
+        logits = np.clip(features.sums(weights) + bias, -500, 500)
+        errors = (1 / (1 + np.exp(-logits)) - labels) / len(labels)
+        slope = (features.slopes(errors)[chosen] * scales).astype(np.float32)
+        for value, (first, second), slope in zip(values, moments, (np.outer(slope, softmax), np.einsum("g,gd->d", slope, vectors), errors.sum())):
             first += 0.1 * (slope - first)
             second += 0.001 * (slope**2 - second)
             value -= RATE * DECAY * value * (value is vectors) + RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    weights[chosen] = vectors @ (softmax[:, 1] - softmax[:, 0]) * scale
-    return Model(weights, float(bias[1] - bias[0]))
+    weights[chosen] = np.einsum("gd,d->g", vectors, softmax) * scales
+    return Model(weights, float(bias[0]))
 
 
 def sample_of_label(documents: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "toxic", text: str = "text") -> tuple[list[str], list[int]]:

@@ -34,6 +34,20 @@ def test_misspelt_insults_lean_to_their_right_spelling(model):
     assert clean < wrong < right
 
 
+def test_few_labelled_texts_are_enough():
+    model = train(*zip(*_texts(40, 1)))
+    insults, clean = model.of_words(INSULTS), model.of_words(["batorne", "limuske", "nelitor"])
+    assert min(insults) > max(clean)
+
+
+def test_rare_insults_have_a_weight():
+    texts, labels = map(list, zip(*_texts(400, 1)))
+    for i in range(1, 11, 2):  # few toxic texts have this one, and no other
+        texts[i] = " ".join("rapscallion" if word in INSULTS else word for word in texts[i].split())
+    rare, clean = train(texts, labels).of_words(["rapscallion", "batorne"])
+    assert rare > max(clean, 0)
+
+
 def test_subwords_of_each_word_in_order():
     buckets, word = subwords(["ab", "é"])
     assert word.tolist() == [0] * 4 + [1] * 2  # the word and its n-grams: <ab ab> <ab>, and <é>
