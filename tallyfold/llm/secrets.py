@@ -1,6 +1,7 @@
 """Finding secrets, such as passwords and access keys, that stand in texts.
 
-Every long run of letters, digits and the signs of base64 is a candidate. Most candidates are no
+Every long run of letters, digits and the signs of base64 is a candidate, and so is every value of six
+characters or more, of whatever signs, that is set for a name such as password, token or key. Most candidates are no
 secrets but numbers, names or long words, and a random forest takes those out. It is trained on
 findings that were labelled before, and looks at a candidate's length, at how often its characters
 change from one kind to another, at how much of it a dictionary covers, at the words of the path and
@@ -16,7 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+#: What stands before a value that may be a secret, but for a quotation mark.
+_SET = "(?i:passw(?:or)?d|passphrase|pwd|token|secret|key)[\"']?\\s{0,3}[=:]{1,2}\\s{0,3}"
+#: A named value, up to its closing mark or the next blank, or a long run. The first two tests only save time.
+CANDIDATE = (
+    "(?<=[\\s=:\"'])(?<=[=:]\\s{0,3}[\"']?)"
+    f"(?:(?<={_SET}\")[^\\s\"]{{6,}}+|(?<={_SET}')[^\\s']{{6,}}+|(?<={_SET})[^\\s\"'=:]\\S{{5,}}(?<![,;]))"
+    "|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+)
 #: Between characters of different kinds: letters and digits, lower case and capitals.
 CHANGE = "(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
 #: Characters on either side in which neighbouring words are looked for.

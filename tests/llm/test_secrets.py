@@ -50,6 +50,12 @@ def test_candidates_and_their_surroundings(spark):
     ]
 
 
+def test_short_passwords_and_those_with_other_signs_are_candidates(spark):
+    text = """password=Tr0ub4.x, then "API_KEY": "a.b@c$d!", secret : 'it"s-me' pwd=brief monkey business; Token: x!{}""".format("y" * 20)
+    found = secrets.candidates(spark.createDataFrame([(1, text, "p")], "doc_id int, text string, source string"))
+    assert [r.candidate for r in found.orderBy("place").collect()] == ["Tr0ub4.x", "a.b@c$d!", 'it"s-me', "x!" + "y" * 20]
+
+
 def test_dictionary_has_the_words_of_most_texts(spark):
     texts = spark.createDataFrame([("Meadow meadow MEADOW",), ("silver été seen",), ("Silver, seen été",), (None,)], "text string")
     assert secrets.dictionary(texts, size=2) == ["seen", "silver"]
