@@ -93,6 +93,11 @@ def enforce_no_rows(violations: DataFrame, what: str) -> None:
         raise ConstraintViolation(f"{what}: {first[0].asDict()}")
 
 
+def enforce_unique(table: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse a table in which a key or an id occurs more than once."""
+    enforce_no_rows(duplicate_key_violations(table, keys), "key or id occurs more than once")
+
+
 def enforce_no_null_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Refuse rows with a NULL key column, counting each column once in one pass."""
     counts = rows.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in keys]).first()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.clean import project, run_instant
-from tallyfold.operators.constraints import duplicate_key_violations, null_key_violations
+from tallyfold.operators.constraints import duplicate_key_violations, enforce_unique, null_key_violations
 from tallyfold.operators.merge import (
     FoldResult,
     RejectedLoadError,
@@ -84,7 +84,7 @@ def _raise_if_rejected(result: FoldResult) -> None:
 
 def apply_and_publish(table: VersionedTable, result: FoldResult) -> DataFrame:
     """Write the folded table as a new version, publish it and return the published table."""
-    table.write_and_publish(result.table)
+    table.write_and_publish(result.table, keys=MORTALITY.key)
     return table.read()
 
 
@@ -219,6 +219,7 @@ def _load_batches_into(
     if result.applied:
         version = table.write_candidate(result.table)
         written = table.read_candidate(version)
+        enforce_unique(written, MORTALITY.key)
     changes = _change_rows(result, before, written)
     records = [{**c, "version": version} for c in changes]
     if result.applied:
@@ -257,7 +258,7 @@ def rerun_batch(
             table.read(), batch_rows(spark, root, b), MORTALITY, "batch_id", "row_seq", now
         )
         _raise_if_rejected(result)
-        table.write_and_publish(result.table)
+        table.write_and_publish(result.table, keys=MORTALITY.key)
     return table.read()
 
 
@@ -306,6 +307,7 @@ def publish_if_gate_passes(
     result = fold_all_batches(spark, root, table.read(), now)
     version = table.write_candidate(result.table)
     candidate = spark.read.schema(MORTALITY.target_schema).parquet(table.version_path(version))
+    enforce_unique(candidate, MORTALITY.key)
     report = enforce(gate_report(candidate, as_of=as_of))
     rows = int(report[0]["observed"])
     table.publish(version, rows)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.clean import clean_feed, run_instant
+from tallyfold.operators.constraints import enforce_unique
 from tallyfold.operators.merge import RejectedLoadError, fold_loads
 from tallyfold.operators.quality import Check, enforce, gate_report
 from tallyfold.plans.inputs import read_table
@@ -111,6 +112,7 @@ def refresh_once(
         )
     version = table.write_candidate(result.table)
     candidate = table.spark.read.schema(table.schema).parquet(table.version_path(version))
+    enforce_unique(candidate, spec.key)
     report = enforce(gate_report(candidate, checks, as_of=as_of))
     rows = int(report[0]["observed"]) if report and report[0]["check_name"] == "row_count" else candidate.count()
     table.publish(version, rows)

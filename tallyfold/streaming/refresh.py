@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyfold.operators.clean import batch_instant, clean_feed
+from tallyfold.operators.constraints import enforce_unique
 from tallyfold.operators.merge import change_counts, fold_loads, max_id_after
 from tallyfold.sinks.tables import VersionedTable
 from tallyfold.spec import MORTALITY, FeedSpec
@@ -170,6 +171,7 @@ class Refresh:
         if result.applied:
             version = self.table.write_candidate(result.table)
             written = self.table.read_candidate(version)
+            enforce_unique(written, self.spec.key)
         changes = change_counts(result, self.spec, before, written)
         if not publish:
             return changes

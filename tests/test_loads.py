@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.operators.constraints import ConstraintViolation
 from tallyfold.operators.quality import QualityGateError, fresh_within, max_null_rate, min_rows
 from tallyfold.plans import loads, pipeline
 from tallyfold.plans.inputs import read_table
@@ -92,3 +93,12 @@ def test_stop_right_after_publishing_applies_no_batch_again(spark, tables, monke
     loaded = rows(restarted.read())
     assert restarted.load_log().where("status = 'applied'").count() > 0
     assert rows(loads.resume_batches(restarted, spark, tables, NOW + timedelta(days=1))) == loaded
+
+
+def test_duplicate_key_stops_the_publish(spark, tables, scratch):
+    stored = read_table(spark, tables, "death_counts")
+    table = table_at(spark, f"{scratch}/twice", MORTALITY.target_schema)
+    table.ensure(stored.union(stored.orderBy("id").limit(1)))  # one row twice, made so for the test
+    with pytest.raises(ConstraintViolation):
+        loads._load_batches_into(table, spark, tables, NOW)
+    assert table_at(spark, table.location, table.schema).current_version() == 1
