@@ -6,13 +6,16 @@ it if it is compatible with the piece before it, else try the next shorter one,
 none fits. Two neighbours are compatible if merging their joined text from single characters gives
 those two pieces again. Positions from which no way led on are marked in a bit field, so none is
 tried twice.
+
+Nothing merges across words or lines, so a text is cut there into stretches, and thousands of them are
+encoded side by side in numpy: an automaton reads all of them backwards to find the longest pieces, then
+each stretch takes one step on or back in every round.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +28,99 @@ from pyspark.sql.types import StructField, StructType
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NEVER = float("-inf")
-#: Encoded stretches and checked pairs that a worker keeps, and the longest stretch kept. When full,
-#: the stretches become the older cache, from which those still in use are taken over.
-CACHED = 200_000
-LONGEST_CACHED = 64
-#: Characters after which a worker hands on what it has encoded.
-WRITTEN = 4_000_000
+#: Checked pairs of pieces that a worker keeps.
+PAIRS_KEPT = 500_000
+#: Characters of the longest stretch encoded side by side with others, and how many others make it pay.
+LONGEST = 64
+SIDE_BY_SIDE = 32
+#: Characters encoded at a time.
+PORTION = 1_000_000
+
+
+class Table:
+    """Numbers by number, looked up many at a time: an open hash table. No key is 0, no value negative."""
+
+    _FACTOR = np.uint32(0x9E3779B1)
+
+    def __init__(self, room: int):
+        self._bits = (4 * room).bit_length()
+        self.room = room
+        self.clear()
+
+    def clear(self) -> None:
+        self._keys, self._values = np.zeros(2**self._bits, np.uint32), np.full(2**self._bits, -1, np.int32)
+        self.held = 0
+
+    def put(self, keys: np.ndarray, values: list[int]) -> None:
+        """Adds new keys, each of them once."""
+        keys = keys.astype(np.uint32)
+        for key, slot, value in zip(keys.tolist(), self._slots(keys).tolist(), values):
+            while self._keys[slot]:
+                slot = (slot + 1) % len(self._keys)
+            self._keys[slot], self._values[slot] = key, value
+        self.held += len(keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * self._FACTOR >> np.uint32(32 - self._bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key; -1 for those that are not there."""
+        keys = keys.astype(np.uint32)
+        slots = self._slots(keys)
+        there = self._keys[slots]
+        taken = np.flatnonzero((there != keys) & (there != 0))  # by another key: the next slots come in question
+        while len(taken):
+            slots[taken] = (slots[taken] + 1) % len(self._keys)
+            found = there[taken] = self._keys[slots[taken]]
+            taken = taken[(found != keys[taken]) & (found != 0)]
+        return self._values[slots]
+
+
+class Automaton:
+    """Finds the longest word that starts at each place of many stretches of text (Aho-Corasick).
+
+    Characters are given as numbers, 0 for those of no word. The automaton holds the words backwards, so
+    that what it knows at a place depends only on what follows there.
+    """
+
+    def __init__(self, words: dict[str, int], codes: dict[str, int], none: int):
+        self._width = len(codes) + 1
+        steps: dict[int, int] = {}
+        origin, ends = [(0, 0, 0)], {0: none}  # of each state: the one before, its character, its depth
+        for word, value in words.items():
+            state = 0
+            for depth, code in enumerate(map(codes.__getitem__, reversed(word)), 1):
+                before, state = state, steps.setdefault(state * self._width + code, len(origin))
+                if state == len(origin):
+                    origin.append((before, code, depth))
+            ends[state] = value
+        shorter, longest = [0] * len(origin), [none] * len(origin)
+        for state in sorted(range(1, len(origin)), key=lambda s: origin[s][2]):
+            before, code, _ = origin[state]
+            while before and not shorter[state]:
+                before = shorter[before]
+                shorter[state] = steps.get(before * self._width + code, 0)
+            longest[state] = ends.get(state, longest[shorter[state]])
+        self._shorter, self._found, self._steps = np.array(shorter), np.array(longest), Table(len(steps))
+        self._steps.put(np.array([*steps]), [*steps.values()])
+
+    def longest_words(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each place in the given stretches of ``codes``, the longest word that starts there."""
+        found = np.full(len(codes), self._found[0])
+        at, states = ends - 1, np.zeros(len(ends), np.int64)
+        while len(at):
+            read = codes[at]
+            new = self._steps.get(states * self._width + read)
+            lost = np.flatnonzero((new < 0) & (states > 0))
+            while len(lost):
+                states[lost] = self._shorter[states[lost]]
+                new[lost] = self._steps.get(states[lost] * self._width + read[lost])
+                lost = lost[(new[lost] < 0) & (states[lost] > 0)]
+            states = np.maximum(new, 0).astype(np.int64)
+            found[at] = self._found[states]
+            left = at > starts
+            at, starts, states = at[left] - 1, starts[left], states[left]
+        return found
 
 
 class PieceEncoder:
@@ -46,7 +136,7 @@ class PieceEncoder:
         special = lambda i: lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i)
         self._ids = {lib.id_to_piece(i): i for i in range(size) if not special(i)}
         self._score = {piece: lib.get_score(i) for piece, i in self._ids.items()}
-        self._bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self._bytes = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self._found = ahocorasick.Automaton()
         # By id: text and length of each piece, and the longest piece that it begins with. The last
         # entry stands for a character that no piece holds.
@@ -60,15 +150,23 @@ class PieceEncoder:
                 begins = (piece[:n] for n in range(len(piece) - 1, 0, -1))
                 self._shorter[i] = next((self._ids[p] for p in begins if p in self._found), None)
         self._found.make_automaton()
-        # No piece holds a line feed, or a space mark behind another character: nothing merges
-        # across those places, and the stretches between them are encoded on their own.
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self._ids):
             raise ValueError("the model merges across words or lines")
-        self._stretch = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        # Each stretch with its ids as numbers and in decimal, joined by commas.
-        self._known: dict[str, tuple[list[int], str]] = {}
-        self._older: dict[str, tuple[list[int], str]] = {}
+        if size > 2**16 - 2:
+            raise ValueError("the model has too many pieces for pairs of them to be 32-bit numbers")
+        # The same for many stretches at a time; here a last entry stands for no piece at all.
+        self._size_of = np.array([*self._sizes, 0])
+        self._next_shorter = np.array([size + 1 if i is None else i for i in [*self._shorter, None]])
+        codes = {c: i for i, c in enumerate(sorted({c for piece in self._found for c in piece}), 1)}
+        self._code_of = np.zeros(0x110000, np.int32)
+        self._code_of[[ord(c) for c in codes]] = [*codes.values()]
+        self._code_of[ord(" ")] = self._code_of[ord(SPACE)]
+        self._automaton = Automaton({self._texts[i]: i for i in self._found.values()}, codes, size)
+        self._digits = [str(i) for i in range(size)]
+        # By the piece before and the next one: whether both stay, and which piece follows if the
+        # next one is the longest there is.
         self._fits: dict[int, bool] = {}
+        self._follows = Table(PAIRS_KEPT)
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair, leftmost first, again and again."""
@@ -91,13 +189,13 @@ class PieceEncoder:
         """Whether two neighbours stay as they are; an unknown character never merges."""
         texts = [self._texts[left], self._texts[right]]
         fits = not all(texts) or self._merged("".join(texts)) == texts
-        if len(self._fits) >= CACHED:
+        if len(self._fits) >= PAIRS_KEPT:
             self._fits.clear()
         self._fits[left * len(self._texts) + right] = fits
         return fits
 
     def _encoded(self, stretch: str) -> list[int]:
-        """Ids of a stretch by backtracking over the longest pieces found at each position."""
+        """Pieces of one stretch by backtracking over the longest ones found at each position."""
         texts, sizes, unknown = self._texts, self._sizes, len(self._texts) - 1
         longest = [unknown] * len(stretch)
         for end, piece in self._found.iter(stretch):  # of those that start at one place, shorter first
@@ -122,45 +220,123 @@ class PieceEncoder:
                 at -= sizes[ids[-1]]
                 piece = self._shorter[ids.pop()]
                 last = ids[-1] if ids else unknown
-        if unknown in ids:
-            ids = self._spelled(stretch, ids)
         return ids
 
-    def _spelled(self, stretch: str, ids: list[int]) -> list[int]:
-        """``ids`` with the bytes of each unknown character in its place."""
-        spelled: list[int] = []
-        at = 0
-        for piece in ids:
-            end = at + self._sizes[piece]
-            known = self._texts[piece]
-            spelled += [piece] if known else [self._bytes[b] for b in stretch[at:end].encode()]
-            at = end
-        return spelled
-
-    def _recalled(self, stretch: str) -> tuple[list[int], str]:
-        """Ids of a stretch that the younger cache lacks."""
-        found = self._older.get(stretch)
-        if found is None:
-            ids = self._encoded(stretch)
-            found = ids, ",".join(map(str, ids))
-        if len(stretch) <= LONGEST_CACHED:
-            if len(self._known) >= CACHED:
-                self._known, self._older = {}, self._known
-            self._known[stretch] = found
+    def _following(self, pairs: np.ndarray) -> np.ndarray:
+        """Of each pair, the longest piece that stays behind the first and begins the second.
+
+        That is the entry for no piece if none does.
+        """
+        found = self._follows.get(pairs)
+        new = np.unique(pairs[found < 0])
+        if len(new):
+            if self._follows.held + len(new) > self._follows.room:
+                self._follows.clear()
+                new = np.unique(pairs)
+            followers = []
+            for left, piece in zip(*(part.tolist() for part in divmod(new, len(self._size_of)))):
+                while piece < len(self._texts) and not self._compatible(left, piece):
+                    piece = int(self._next_shorter[piece])
+                followers.append(piece)
+            self._follows.put(new, followers)
+            found = self._follows.get(pairs)
         return found
 
+    def _side_by_side(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_encoded`` for many stretches: where a piece starts, the piece, elsewhere -1; and the stretches not done."""
+        longest, unknown = self._automaton.longest_words(codes, starts, ends), len(self._texts) - 1
+        chosen = np.full(len(codes) + 1, -1)
+        before = np.zeros(len(codes) + 1, np.int64)  # where a piece ends, its start
+        failed = np.zeros(len(codes) + 1, bool)
+        going, at, last, piece = np.arange(len(starts)), starts, np.full(len(starts), unknown), longest[starts]
+        while len(going) > SIDE_BY_SIDE:
+            taken = self._following(last * len(self._size_of) + piece)
+            end = at + self._size_of[taken]
+            stuck = taken == len(self._texts)
+            on = ~stuck & ~failed[end]
+            piece = self._next_shorter[taken]  # for those that may not end there
+            chosen[at[on]], before[end[on]] = taken[on], at[on]
+            if stuck.any():  # a step back, to what begins the piece chosen before
+                here = at[stuck]
+                failed[here] = True
+                back = before[here]
+                piece[stuck] = self._next_shorter[chosen[back]]
+                chosen[back] = -1
+                at[stuck] = back
+                last[stuck] = np.where(back == starts[going[stuck]], unknown, chosen[before[back]])
+            at, last = np.where(on, end, at), np.where(on, taken, last)
+            left = ~on | (at < ends[going])
+            going, at, last, piece, on = going[left], at[left], last[left], piece[left], on[left]
+            piece = np.where(on, longest[at], piece)
+        for i in going.tolist():
+            chosen[starts[i] : ends[i]] = -1
+        return chosen[:-1], going
+
+    def ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and for each text where its own end; no begin or end ids."""
+        joined = "".join([SPACE + text for text in texts if text])
+        upto = np.cumsum([len(text) + 1 if text else 0 for text in texts])
+        if not joined:
+            return np.zeros(0, np.int64), upto
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        codes = self._code_of[points]
+        mark, line = codes == self._code_of[ord(SPACE)], points == 10
+        first = line | mark
+        first[1:] = line[1:] | line[:-1] | (mark[1:] & ~mark[:-1])
+        first[0] = first[upto[upto < len(points)]] = True
+        starts = np.flatnonzero(first)
+        ends = np.append(starts[1:], len(points))
+        short = ends - starts <= LONGEST
+        chosen, left = self._side_by_side(codes, starts[short], ends[short])
+        alone = [np.flatnonzero(~short), np.flatnonzero(short)[left]]
+        for i in np.concatenate(alone).tolist():
+            ids = np.array(self._encoded(joined[starts[i] : ends[i]].replace(" ", SPACE)))
+            sizes = self._size_of[ids]
+            chosen[starts[i] + np.cumsum(sizes) - sizes] = ids
+        places = np.flatnonzero(chosen >= 0)
+        ids = chosen[places]
+        count = np.zeros(len(points) + 1, np.int64)
+        count[places + 1] = 1
+        unknown = ids == len(self._texts) - 1
+        if unknown.any():  # the bytes of each unknown character in its place
+            spelled = points[places[unknown]]
+            count[places[unknown] + 1] = 1 + (spelled >= 0x80) + (spelled >= 0x800) + (spelled >= 0x10000)
+            repeats = count[places + 1]
+            ids, unknown = np.repeat(ids, repeats), np.repeat(unknown, repeats)
+            ids[unknown] = self._bytes[np.frombuffer(spelled.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, np.cumsum(count)[upto]
+
+    def encode_all(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
+        """``encode`` for each of many texts."""
+        ids, upto = self.ids_of(texts)
+        ids, digits = ids.tolist(), self._digits.__getitem__
+        for first, end in zip([0, *upto.tolist()], upto.tolist()):
+            own = ids[first:end]
+            yield own, ",".join(map(digits, own))
+
     def encode(self, text: str) -> tuple[list[int], str]:
         """Ids of a text, as numbers and in decimal joined by commas; no begin or end ids."""
-        if not text:
-            return [], ""
-        known, recall = self._known.get, self._recalled
-        parts = [known(s) or recall(s) for s in self._stretch.findall(SPACE + text.replace(" ", SPACE))]
-        return [i for ids, _ in parts for i in ids], ",".join([digits for _, digits in parts])
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> str:
         return self._library.decode(ids) if ids else ""
 
 
+def portions(texts: pa.Array, size: int = PORTION) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column in portions of about ``size`` characters, each with the row that it starts at.
+
+    Null texts are empty. A longer text is the last of its portion.
+    """
+    first, held, portion = 0, 0, []
+    for row, text in enumerate(texts, 1):
+        text = text.as_py() or ""
+        portion.append(text)
+        held += len(text)
+        if held >= size or row == len(texts):
+            yield first, portion
+            first, held, portion = row, 0, []
+
+
 _encoders: dict[bytes, PieceEncoder] = {}
 
 
@@ -199,17 +375,13 @@ def encode_texts(
         own = encoder(shared.value)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
-            first, size, made = 0, 0, []
-            for i, value in enumerate(batch.column(len(others)), 1):
-                value = value.as_py() or ""
-                ids, digits = own.encode(value)
-                back = own.decode(ids)
-                made.append((len(ids), sha(digits), sha(back), *((np.array(ids, np.int32), back) if keep_ids else ())))
-                size += len(value)
-                if size >= WRITTEN or i == len(batch):
-                    columns = [pa.array(column, kind) for column, kind in zip(zip(*made), kinds.values())]
-                    kept = batch.slice(first, i - first).columns[: len(others)]
-                    yield pa.RecordBatch.from_arrays([*kept, *columns], [*others, *kinds])
-                    first, size, made = i, 0, []
+            for first, texts in portions(batch.column(len(others))):
+                made = []
+                for ids, digits in own.encode_all(texts):
+                    back = own.decode(ids)
+                    made.append((len(ids), sha(digits), sha(back), *((np.array(ids, np.int32), back) if keep_ids else ())))
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*made), kinds.values())]
+                kept = batch.slice(first, len(texts)).columns[: len(others)]
+                yield pa.RecordBatch.from_arrays([*kept, *columns], [*others, *kinds])
 
     return documents.select(*others, F.col(text).alias("text")).mapInArrow(run, schema)

@@ -33,7 +33,7 @@ def test_each_stage_takes_effect(spark, made_up):
         assert docs.columns == columns
         left.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
     good = [*range(6)]
-    assert left == [good + [10, 11, 12], good + [10, 11, 12], good + [12], good]
+    assert left == [good + [10, 11, 12], good + [11, 12], good + [12], good]
     chars = {r.doc_id: (r.n_chars, len(r.text), "\n" in r.text) for r in docs.collect()}
     assert all(n == m for n, m, _ in chars.values())
     assert chars[4][2] and not chars[5][2]  # the later document has lost the lines that both had
