@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm import benchmarks, lines, near, passages, pieces, quality, toxicity, webpages
+from tallyfold.llm import alignment, benchmarks, chats, infill, lines, near, passages, pieces, quality, toxicity, webpages
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -60,3 +60,32 @@ def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     labels = table(spark, tables, "labels").where(~held_out)
     scored = toxicity.score_texts(documents, toxicity.train(*toxicity.sample_of_label(documents, labels)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def chat_digests(formatted: DataFrame) -> DataFrame:
+    """Counts and digests of formatted conversations, read back from their segments."""
+    parts, digest = F.col("segments"), lambda text: F.sha2(text.cast("binary"), 256)
+    text = F.inline(F.array(F.struct(chats.formatted_text(parts).alias("text"), F.array_join(chats.learned_texts(parts), "").alias("learned"))))
+    read = formatted.select("conv_id", "layout", text).withColumn("turns", chats.turns_of(F.col("text")))
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), digest(lines).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"), "layout",
+    )
+
+
+def documents_with_middle_last(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    made = infill.fill_in_middle(table(spark, tables, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(infill.restored("output", "form")).alias("restored_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, and how they align."""
+    documents = table(spark, tables, "documents").select("doc_id", "text")
+    return alignment.align_texts(documents, alignment.read_vocabulary(), pieces.read_model())

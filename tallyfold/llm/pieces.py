@@ -34,7 +34,7 @@ PAIRS_KEPT = 500_000
 LONGEST = 64
 SIDE_BY_SIDE = 32
 #: Characters encoded at a time.
-PORTION = 1_000_000
+PORTION = 500_000
 
 
 class Table:
@@ -318,6 +318,12 @@ class PieceEncoder:
         """Ids of a text, as numbers and in decimal joined by commas; no begin or end ids."""
         return next(self.encode_all([text]))
 
+    def byte_sizes(self) -> np.ndarray:
+        """By id, the bytes of text that a piece stands for."""
+        lib = self._library
+        text = lambda i: lib.id_to_piece(i).replace(SPACE, " ").encode()
+        return np.array([1 if lib.is_byte(i) else len(text(i)) for i in range(lib.get_piece_size())])
+
     def decode(self, ids: list[int]) -> str:
         return self._library.decode(ids) if ids else ""
 
