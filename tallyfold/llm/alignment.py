@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ BYTES_FILE = "byte_bpe_50k.json"
 #: How the byte-level vocabulary cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block.
-BLOCK = 8_000_000
+BLOCK = 3_000_000
 
 MADE = {name: T.LongType() for name in ("n_a", "n_b", "n_groups", "n_links")} | {"groups_sha256": T.StringType(), "groups": T.StringType()}
 
@@ -113,7 +114,7 @@ class Aligner:
         """
         texts = [text if SPACE not in text else "" for text in texts]
         own = [self._bytes.encode_ordinary(" " + text) if text else [] for text in texts]
-        a = np.fromiter((i for ids in own for i in ids), np.int64)
+        a = np.fromiter(chain.from_iterable(own), np.int64)
         b, b_upto = self._pieces.ids_of(texts)
         a_upto = np.cumsum([len(ids) for ids in own])
         if not len(a):
@@ -154,8 +155,14 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def _lists(values: np.ndarray, upto: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], upto]), pa.int32()), pa.array(values, kind))
+def _packed(values: np.ndarray, upto: np.ndarray) -> pa.Array:
+    """A row of bytes for each text, of its numbers of 32 bits; much faster to pass on than lists."""
+    ends = pa.array(np.concatenate([[0], 4 * upto]), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(upto), [None, ends.buffers()[1], pa.py_buffer(values.astype(np.int32))])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32).astype(np.int64)
 
 
 def _aligned_blocks(documents: DataFrame, vocabulary: str, model: bytes, keep_groups: bool) -> DataFrame:
@@ -164,8 +171,8 @@ def _aligned_blocks(documents: DataFrame, vocabulary: str, model: bytes, keep_gr
     made = {name: kind for name, kind in MADE.items() if keep_groups or name != "groups"}
     schema = T.StructType([
         T.StructField("row", documents.schema["row"].dataType), *(T.StructField(c, k) for c, k in made.items()),
-        T.StructField("block", T.LongType()), T.StructField("places", T.ArrayType(T.IntegerType())),
-        T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
+        T.StructField("block", T.LongType()), T.StructField("places", T.BinaryType()), T.StructField("times", T.BinaryType()),
+        T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.LongType())),
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,24 +182,22 @@ def _aligned_blocks(documents: DataFrame, vocabulary: str, model: bytes, keep_gr
                 rows, found = [], []
                 for first, texts in portions(pa.array(held, pa.large_string())):
                     aligned, text_of, pairs, counts = own.align(texts)
-                    rows += aligned
+                    digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    rows += [(*numbers, digest(groups), *([groups] if keep_groups else [])) for *numbers, groups in aligned]
                     found.append((text_of + first, pairs, counts))
                 text_of, pairs, counts = (np.concatenate(part) for part in zip(*found))
                 listed, places = np.unique(pairs, return_inverse=True)
                 totals = np.zeros(len(listed), np.int64)
                 np.add.at(totals, places, counts)
-                n_a, n_b, n_groups, n_links, groups = zip(*rows)
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                columns = [n_a, n_b, n_groups, n_links, digests, *([groups] if keep_groups else [])]
+                columns = [pa.array(column) for column in zip(*rows)]
                 upto = np.searchsorted(text_of, np.arange(len(rows)), side="right")
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(start, len(rows)), *(pa.array(column) for column in columns), pa.array([block] * len(rows)),
-                    _lists(places, upto, pa.int32()), pa.nulls(len(rows), pa.list_(pa.int64())), _lists(counts, upto, pa.int32()),
+                    batch.column(0).slice(start, len(rows)), *columns, pa.array([block] * len(rows)),
+                    _packed(places, upto), _packed(counts, upto), *(pa.nulls(len(rows), pa.list_(pa.int64())) for _ in range(2)),
                 ], schema.names)
                 yield pa.RecordBatch.from_arrays([
-                    pa.nulls(1, batch.column(0).type), *(pa.nulls(1, pa.array(column).type) for column in columns), pa.array([block]),
-                    pa.nulls(1, pa.list_(pa.int32())), _lists(listed, np.array([len(listed)]), pa.int64()),
-                    _lists(totals, np.array([len(listed)]), pa.int32()),
+                    pa.nulls(1, batch.column(0).type), *(pa.nulls(1, column.type) for column in columns), pa.array([block]),
+                    *(pa.nulls(1, pa.binary()) for _ in range(2)), pa.array([listed], pa.list_(pa.int64())), pa.array([totals], pa.list_(pa.int64())),
                 ], schema.names)
                 block += 1
 
@@ -214,22 +219,21 @@ def align_texts(documents: DataFrame, vocabulary: str, model: bytes, text: str =
     row = F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)), F.lit(0).alias("none"))
     blocks = stored(_aligned_blocks(documents.select(row.alias("row"), F.col(text).alias("text")), vocabulary, model, keep_groups), "aligned")
     listed = blocks.where("pairs is not null").select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "pair"))
-    listed = listed.select("block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.counts").cast("long").alias("count"))
+    listed = listed.select("block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.counts").alias("count"))
     n_pieces = aligner(vocabulary, model).pair_of(1, 0)
     total = listed.groupBy("pair").agg(F.sum("count").alias("total")).withColumn("piece", F.col("pair") % n_pieces)
     highest = total.groupBy("piece").agg(F.max("total").alias("highest"))  # one row for each piece of the model at most
     rated = total.join(F.broadcast(highest), "piece").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
     looked_up = listed.join(rated, "pair").select(F.col("block").alias("of_block"), "place", "total", "best")
-    texts = blocks.where("pairs is null").drop("pairs")
-    kept = [c for c in texts.columns if c not in ("block", "places", "counts")]
+    texts = blocks.where("pairs is null").drop("pairs", "counts")
+    kept = [c for c in texts.columns if c not in ("block", "places", "times")]
     schema = T.StructType([*(texts.schema[c] for c in kept), T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
 
     def summed(own: pa.Table, pairs: pa.Table) -> pa.Table:
         order = np.argsort(pairs["place"].to_numpy())
         total, best = (pairs[c].to_numpy()[order].astype(np.int64) for c in ("total", "best"))
-        places, counts = (own[c].combine_chunks() for c in ("places", "counts"))
-        at, times = places.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.int64)
-        ends = np.cumsum(places.value_lengths().to_numpy(zero_copy_only=False))
+        at, times = _unpacked(own["places"]), _unpacked(own["times"])
+        ends = np.cumsum([len(packed) // 4 for packed in own["places"].to_pylist()])
         added = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
         return own.select(kept).append_column("n_best", pa.array(added(times * best[at]))).append_column("count_sum", pa.array(added(times * total[at])))
 

@@ -188,11 +188,7 @@ class PieceEncoder:
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two neighbours stay as they are; an unknown character never merges."""
         texts = [self._texts[left], self._texts[right]]
-        fits = not all(texts) or self._merged("".join(texts)) == texts
-        if len(self._fits) >= PAIRS_KEPT:
-            self._fits.clear()
-        self._fits[left * len(self._texts) + right] = fits
-        return fits
+        return not all(texts) or self._merged("".join(texts)) == texts
 
     def _encoded(self, stretch: str) -> list[int]:
         """Pieces of one stretch by backtracking over the longest ones found at each position."""
@@ -207,7 +203,9 @@ class PieceEncoder:
             end = at + sizes[piece]
             fit = fits(last * base + piece)
             if fit is None:
-                fit = self._compatible(last, piece)
+                if len(self._fits) >= PAIRS_KEPT:
+                    self._fits.clear()
+                fit = self._fits[last * base + piece] = self._compatible(last, piece)
             if fit and not failed[end >> 3] >> (end & 7) & 1:
                 ids.append(piece)
                 if end == len(stretch):
