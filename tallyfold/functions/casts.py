@@ -56,10 +56,23 @@ def int_lenient(c: Column | str) -> Column:
     # The digits before the point are read as they are: a double would round long fractions up.
     whole = F.regexp_extract(text, "^[+-]?[0-9]*", 0)
     plain = F.when(whole.rlike("[0-9]"), whole.try_cast("int")).otherwise(F.lit(0))
-    value = text.try_cast("double")
-    in_range = (value > F.lit(float(INT_MIN) - 1.0)) & (value < F.lit(float(INT_MAX) + 1.0))
-    scientific = F.when(in_range, value).cast("int")
-    return F.when(text.rlike(DECIMAL_NUMBER), F.when(text.rlike("[eE]"), scientific).otherwise(plain))
+    number = F.when(text.rlike("[eE]"), _shifted(text)).otherwise(plain)
+    # Most values are digits alone, so those are told apart first.
+    return F.when(text.rlike("^[0-9]+$"), text.try_cast("int")).when(text.rlike(DECIMAL_NUMBER), number)
+
+
+def _shifted(text: Column) -> Column:
+    """A number with an exponent as an integer, by moving its point: digits are cut off, never rounded."""
+    before = F.regexp_extract(text, "^[+-]?([0-9]*)", 1)
+    digits = F.concat(before, F.regexp_extract(text, "[.]([0-9]*)", 1))
+    exponent = F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1)
+    far = F.when(exponent.startswith("-"), -(10**9)).otherwise(10**9)  # further than any number of digits
+    leading = F.length(F.regexp_extract(digits, "^0*", 0))
+    size = F.length(before) - leading + F.coalesce(exponent.try_cast("int"), far).cast("long")  # digits before the point
+    significant = F.substr(digits, leading + 1)
+    kept = F.rpad(F.substr(significant, F.lit(1), size.cast("int")), size.cast("int"), F.lit("0"))
+    value = F.concat(F.when(text.startswith("-"), "-").otherwise(""), kept).try_cast("int")
+    return F.when((significant == "") | (size <= 0), F.lit(0)).when(size <= 10, value)
 
 
 def date_lenient(c: Column | str) -> Column:

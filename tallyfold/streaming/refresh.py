@@ -6,10 +6,14 @@ load. A run of :meth:`Refresh.run` does two things:
 
 1. streams every newly landed row through the cleaning chain into the table's clean store, a
    Parquet sink partitioned by load, with a checkpoint (each landed file is cleaned once);
-2. folds every clean load that the table's load record does not hold yet into the table, in
+2. folds every clean load of which the table's load record does not hold all rows into the table, in
    ascending (``landed_at``, ``snapshot_date``) order, each load stamped with its own
    ``landed_at``, and publishes the new version together with one record per load.
 
+A load may arrive in parts, in any number of micro-batches and runs. If rows come after their load, or a
+later one, was applied, the loads from there on are folded again, starting from the version published
+before them. So the table depends only on what has landed, not on how it was grouped.
+
 The stored table and its load record are the only state; nothing is kept in executor memory
 between runs and no watermark drops old weeks. A stop before the commit leaves the loads pending and
 readers on the previous version; a stop after it leaves nothing to replay. Several pending loads are folded in one aggregate and
@@ -19,10 +23,9 @@ applying them one at a time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,8 +95,6 @@ def clean_landed_stream(
 ) -> DataFrame:
     """A stream of clean rows from the raw rows landing in ``landing``, each with its load label.
 
-    The label ends in the instant of the micro-batch, so rows of a load that land after its first
-    ones were applied form a load of their own, and are applied too.
     ``ingested_at`` is the instant of the micro-batch that cleaned the row.
     """
     reader = spark.readStream.schema(landed_raw_schema(spec))
@@ -101,8 +102,7 @@ def clean_landed_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(landing)
     clean = clean_feed(raw, spec, carry=CARRY, stamp=batch_instant())
-    taken_up = F.date_format("ingested_at", "yyyyMMddHHmmssSSSSSS")
-    return clean.withColumn(LOAD, F.concat(load_label(), F.lit("_"), taken_up))
+    return clean.withColumn(LOAD, load_label())
 
 
 @dataclass
@@ -134,23 +134,30 @@ class Refresh:
     def clean_rows(self) -> DataFrame:
         return read_sink(self.spark, self.clean_folder, clean_store_schema(self.spec))
 
-    def pending_loads(self) -> list[str]:
-        """Labels of clean loads not yet recorded by the table, in the order they apply.
+    def pending_loads(self) -> tuple[list[str], int | None]:
+        """Labels of the loads to fold, in the order they apply, and the table version to fold them into.
 
-        The clean store is partitioned by load, so the labels are read from the paths of its
-        committed files (the sink's own file log), without a Spark job over the rows.
+        A load is pending if the table's record holds none of it, or fewer rows than have landed since.
+        If it, or a later one, is part of the table already, the version is the one before that, and
+        all loads applied since go with it.
         """
+        version = self.table.current_version()
         try:
-            labels = {
-                unquote(m.group(1))
-                for path in self.clean_rows().inputFiles()
-                if (m := re.search(rf"/{LOAD}=([^/]+)/", path))
-            }
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(labels - self.table.logged_loads())
+            landed = self.clean_rows().groupBy(LOAD).agg(F.count(F.lit(1)).alias("landed_rows"))
+        except AnalysisException:  # nothing has landed yet
+            return [], version
+        recorded = self.table.latest_loads().select(F.col("load").alias(LOAD), "batch_rows", "version")
+        loads = landed.join(recorded, LOAD, "left")
+        is_new = F.coalesce(F.col("landed_rows") != F.col("batch_rows"), F.lit(True))
+        first = loads.where(is_new).agg(F.min(LOAD)).first()[0]
+        if first is None:
+            return [], version
+        applied = self.table.load_log().where("status = 'applied'").groupBy("version").agg(F.max("load").alias("last"))
+        last = {r["version"]: r["last"] for r in applied.collect()}  # one row for each version
+        lineage = self.table.lineage()
+        kept = max((i + 1 for i, v in enumerate(lineage) if last.get(v, "") >= first), default=0)
+        again = loads.where(is_new | F.col("version").isin(lineage[:kept]))
+        return sorted(r[0] for r in again.select(LOAD).collect()), lineage[kept]
 
     def apply_pending(self, publish: bool = True) -> list[dict]:
         """Fold every pending load into the table, then publish and record them in one commit.
@@ -158,17 +165,16 @@ class Refresh:
         Returns one dict per load: load, status, rows, inserted, updated, untouched, rows_after.
         ``publish=False`` leaves the loads pending, as a run stopped just before that commit would.
         """
-        todo = self.pending_loads()
+        todo, onto = self.pending_loads()
         if not todo:
             return []
         rows = self.clean_rows().where(F.col(LOAD).isin(todo))
-        before = self.table.current_rows()
+        before, max_id = self.table.size_of(onto)
         result = fold_loads(
-            self.table.read(), rows, self.spec, LOAD, "row_seq", now="landed_at",
-            max_id_before=self.table.current_max_id(),
+            self.table.read(onto), rows, self.spec, LOAD, "row_seq", now="landed_at", max_id_before=max_id
         )
         version, written = self.table.current_version(), None
-        if result.applied:
+        if result.applied or onto != version:
             version = self.table.write_candidate(result.table)
             written = self.table.read_candidate(version)
             enforce_unique(written, self.spec.key)
@@ -176,9 +182,9 @@ class Refresh:
         if not publish:
             return changes
         records = [{**c, "version": version, "batch_rows": c["rows"]} for c in changes]
-        if result.applied:
+        if written is not None:
             self.table.publish(
-                version, changes[-1]["rows_after"], max_id=max_id_after(result, changes), loads=records
+                version, changes[-1]["rows_after"], max_id=max_id_after(result, changes), loads=records, onto=onto
             )
         else:
             self.table.log_loads(records)
@@ -191,7 +197,7 @@ class Refresh:
 
     def change_log(self) -> DataFrame:
         """One row per applied load in the order applied: release, landing time, counts."""
-        log = self.table.load_log().where(F.col("status") == "applied")
+        log = self.table.latest_loads().where(F.col("status") == "applied")
         landed, release = label_parts("load")
         return log.select(
             release.alias("snapshot_date"),

@@ -26,6 +26,19 @@ INTEGER_CASES = [
     (None, None),
     ("2024.0", 2024),
     ("\t53\n", 53),
+    ("11.99999999999999999e0", 11),
+    ("-1.2999E2", -129),
+    ("1999e-3", 1),
+    ("9.99e-1", 0),
+    ("0.0000000000000000000021e+21", 2),
+    ("21474836.47e2", 2147483647),
+    ("2147483648e0", None),
+    ("-2147483648000e-3", -2147483648),
+    ("1e99999999999", None),
+    ("0e99999999999", 0),
+    ("7e-99999999999", 0),
+    (".e3", None),
+    ("e3", None),
 ]
 
 

@@ -143,6 +143,24 @@ def test_load_that_lands_in_two_parts_is_applied_whole(spark, scratch):
     assert got == {"A": 11, "B": 5}
 
 
+def test_table_does_not_depend_on_how_rows_are_grouped(spark, scratch):
+    late_null_key = [raw(9, R3, L3, "F", 1, "1", year="x")]  # refuses a load that was applied before
+    parts = [WAVE2[:1] + WAVE3[:1], WAVE1[2:] + WAVE2[1:], WAVE1[:1], WAVE1[1:2] + late_null_key]
+    expected = without_ids(batch_reference(spark, [row for part in parts for row in part], f"{scratch}/batch"))
+    assert len(expected) == 2
+    for name, runs in (("one-run", [parts]), ("four-runs", [[part] for part in parts])):
+        landing = f"{scratch}/{name}/landing"
+        refresh = Refresh(spark, landing, empty_table(spark, f"{scratch}/{name}/table"))
+        for run in runs:
+            for part in run:
+                spark.createDataFrame(part, landed_raw_schema()).coalesce(1).write.mode("append").parquet(landing)
+            refresh.run(max_files_per_trigger=1)
+        assert without_ids(refresh.table.read()) == expected
+        log = refresh.change_log().orderBy("landed_at").collect()
+        assert [(r.landed_at, r.clean_rows, r.inserted, r.updated, r.rows_after) for r in log] == [(L1, 3, 2, 0, 2), (L2, 1, 0, 1, 2)]
+        assert refresh.run() == []
+
+
 def test_page_stream_waits_for_pages_that_arrive_after_the_stop(spark, scratch):
     def land_page(pid, offset, text):
         row = (pid, 1, date(2024, 1, 4), offset, 1000, datetime(2024, 1, 4, 6, 0, pid), 200, text)
