@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.llm.text import stored
+
 #: Listed URLs for each block of 64 bits, and bits set for each URL: about 1 in 50 others pass.
 PER_BLOCK = 6
 BITS = 5
@@ -78,21 +80,21 @@ def judge(
     """
     made = ("host", "path", "rule", "verdict")
     others = [c for c in pages.columns if c not in made]
-    listed = listed.where(F.col("url").isNotNull()).select("url").distinct()
+    # Stored, so that both joins shuffle their sides for themselves; only then can Spark split a key that
+    # very many pages share.
+    listed = stored(listed.where(F.col("url").isNotNull()).select("url").distinct(), "listed-urls")
     blocks = max(1, listed.count() // PER_BLOCK)
+    known = stored(bloom_filter(listed, blocks), "url-filter")
     split = pages.select(F.struct(*others).alias("row"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     split = split.select("*", fitting_rule(rules, F.col("host"), F.col("path")).alias("fits"))
+    keyed = split.withColumn("key", canonical(F.col("host"), F.col("path"))).withColumn("asked", F.col("fits").isNull())
     block, chosen = _block_and_bits(F.xxhash64("key"), blocks)
-    keyed = (
-        split.withColumn("key", F.when(F.col("fits").isNull(), canonical(F.col("host"), F.col("path"))))
-        .withColumn("block", F.when(F.col("key").isNotNull(), block))
-        .withColumn("chosen", chosen)
-    )
-    passed = keyed.join(bloom_filter(listed, blocks), "block", "left").withColumn(
-        "possible", F.when(F.col("bits").bitwiseAND(F.col("chosen")) == F.col("chosen"), F.col("key"))
-    )
-    exact = listed.select(F.col("url").alias("possible"), F.lit(True).alias("hit"))
+    # Pages that need no answer keep their key, which spreads them over the tasks, but match nothing.
+    asked = keyed.withColumn("block", block).withColumn("chosen", chosen).join(known.withColumn("asked", F.lit(True)), ["block", "asked"], "left")
+    possible = F.coalesce(F.col("bits").bitwiseAND(F.col("chosen")) == F.col("chosen"), F.lit(False))
+    passed = asked.withColumn("possible", possible)
+    exact = listed.select(F.col("url").alias("key"), F.lit(True).alias("possible"), F.lit(True).alias("hit"))
     verdict = F.coalesce(F.col("fits.verdict"), F.when(F.col("hit"), F.lit("block")).otherwise(F.lit("allow")))
-    return passed.join(exact, "possible", "left").select(
+    return passed.join(exact, ["key", "possible"], "left").select(
         *(F.col("row")[c].alias(c) for c in others), "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict")
     )
