@@ -114,13 +114,15 @@ def test_raw_file_records_match_python_csv(spark, name):
     assert Counter(tuple(r) for r in got) == Counter(want)
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_load_clean_files_same_without_broadcast(spark, name, monkeypatch):
-    """Joining records to their file order by a shuffle gives the same table as broadcasting it."""
-    def rows():
-        table = files.load_clean_files(spark, folder(name), NOW)
-        return sorted(tuple(r) for r in table.collect())
-
-    broadcast = rows()
-    monkeypatch.setattr(files, "BROADCAST_FILES", 0)
-    assert rows() == broadcast
+@pytest.mark.parametrize("name", ["sf0.001"])
+def test_load_clean_files_matches_sequential_model(spark, name):
+    model = stored(spark, name)
+    max_before = max(v["id"] for v in model.values())
+    by_file = {}
+    for r in sorted(files.clean_file_records(spark, folder(name)).collect(), key=lambda r: r["record_no"]):
+        by_file.setdefault(r["file_id"], []).append(r)
+    landed = read_table(spark, folder(name), "landed_files").select("landed_at", "file_id").collect()
+    for _, file_id in sorted(map(tuple, landed)):
+        if file_id in by_file and not has_null_key(by_file[file_id]):
+            apply_rows(model, by_file[file_id], NOW)
+    compare(files.load_clean_files(spark, folder(name), NOW), model, max_before)
