@@ -3,7 +3,8 @@
 A document and an item that share a seed, a few consecutive words, are compared by greedy string
 tiling: the longest stretches that both have are marked, longest first, so that no word on either
 side is marked twice. The share of the item's words that end up marked is its coverage. Words are
-compared without case and punctuation.
+compared without case and punctuation; in scripts written without spaces, each character is one. An item
+shorter than a seed is too common a phrase to look for in texts, and is found where it is the whole text.
 
 Items are looked up in blocks of bounded size, each one pass over all documents, so the benchmark may
 be of any size and no task ever holds more than one block.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.hashing import PUNCTUATION, window_hashes, word_hashes
+from tallyfold.llm.hashing import PUNCTUATION, spaced, window_hashes, word_hashes
 
 #: Words in a seed, and so in the shortest stretch that is marked.
 SEED = 5
@@ -55,7 +56,7 @@ def marked_words(n_text: int, n_item: int, shared: np.ndarray) -> int:
 
 
 def _words(text: str) -> np.ndarray:
-    return word_hashes(text.lower().encode(), PUNCTUATION)
+    return word_hashes(spaced(text.lower()).encode(), PUNCTUATION)
 
 
 class _Items:
@@ -64,8 +65,10 @@ class _Items:
     def __init__(self, texts: list[str]):
         words = [_words(text) for text in texts]
         self._sizes = [len(w) for w in words]
-        self._places = defaultdict(list)
+        self._places, self._short = defaultdict(list), defaultdict(list)
         for k, item in enumerate(words):
+            if 0 < len(item) < SEED:
+                self._short[item.tobytes()].append(k)
             for j, seed in enumerate(window_hashes(item, SEED).tolist()):
                 self._places[seed].append((k, j))
         self._seeds = np.fromiter(self._places, np.uint64, len(self._places))
@@ -76,6 +79,8 @@ class _Items:
     def found(self, text: str | None) -> Iterator[tuple[int, float]]:
         """Each item of which enough stands in the text, and its coverage."""
         document = _words(text or "")
+        for k in self._short.get(document.tobytes(), ()):
+            yield k, 1.0
         seeds = window_hashes(document, SEED)
         at = np.flatnonzero(self._first[seeds >> np.uint64(40)])
         shared = defaultdict(list)
@@ -104,7 +109,7 @@ def find_items(
 ) -> DataFrame:
     """Pairs of a document and an item that it holds: their ids and coverage, from 0.5 to 1.
 
-    Items of fewer than five words are never found, nor are null texts. Rows with equal ids are
+    Items without a word are never found, nor are null texts. Rows with equal ids are
     looked at on their own; items that are equal in id and text count once.
     """
     spark = documents.sparkSession

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
@@ -9,6 +11,8 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers have inverses modulo 2**64
 BLANKS = np.zeros(256, bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -37,6 +41,11 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def spaced(text: str) -> str:
+    """A text in which each character of a script written without spaces is a word of its own."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+
+
 def word_spans(text: bytes, between: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a text starts and ends, in bytes."""
     solid = np.zeros(len(text) + 2, np.int8)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.darts import band_keys, signature
-from tallyfold.llm.hashing import window_hashes, word_hashes
+from tallyfold.llm.hashing import spaced, window_hashes, word_hashes
 from tallyfold.llm.text import stored
 
 SHINGLE = 5
@@ -28,8 +28,11 @@ ROWS = 5
 
 
 def shingles(text: str) -> np.ndarray:
-    """Distinct hashes of five consecutive words; of all words if there are fewer; none without words."""
-    words = word_hashes(text.encode())
+    """Distinct hashes of five consecutive words; of all words if there are fewer; none without words.
+
+    In scripts written without spaces, each character counts as a word.
+    """
+    words = word_hashes(spaced(text).encode())
     return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 

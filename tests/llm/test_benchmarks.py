@@ -68,3 +68,13 @@ def test_empty_tables(spark):
     assert find_items(documents, items.limit(0)).count() == 0
     assert find_items(documents.limit(0), items).count() == 0
     assert without_items(documents, items.limit(0)).count() == documents.count()
+
+
+def test_short_items_and_items_without_spaces(spark):
+    chinese = "这是为测试而写的一个句子没有空格也没有意思"  # made up for the test
+    items = spark.createDataFrame([(1, "Yes, of course!"), (2, chinese), (3, "yes"), (4, "?")], "item_id long, text string")
+    texts = ["yes of course", "yes of course not", f"前面的话{chinese}后面的话", "YES", "", "?", "one yes among others"]
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in find_items(documents, items).collect())
+    assert got == [(0, 1), (2, 2), (3, 3)]
+    assert sorted(r.doc_id for r in without_items(documents, items).collect()) == [1, 4, 5, 6]

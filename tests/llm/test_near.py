@@ -51,3 +51,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     random.Random(2).shuffle(links)
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert roots == {i: 100 for i in range(101, 141)} | {i: 7 for i in range(200, 260)}
+
+
+def test_copies_of_texts_without_spaces(spark):
+    rng = random.Random(8)
+    fresh = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(n))  # made up, without a meaning
+    texts = []
+    for _ in range(3):
+        text = fresh(300)
+        texts += [text, text[:90] + fresh(1) + text[91:], text[:200] + "。" + text[200:]]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(table).collect()} == {i: i - i % 3 for i in range(9)}
