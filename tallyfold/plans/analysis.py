@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.names import plain_names
-from tallyfold.plans.feed import CLEAN_ROWS_SQL, clean_snapshot_rows, raw_rows
+from tallyfold.plans.feed import CLEAN_ROWS_SQL, RUN_ENDS_SQL, clean_snapshot_rows, raw_rows
 from tallyfold.plans.inputs import read_table
 from tallyfold.plans.loads import COUNTS_AS_OF_SQL, counts_as_of
+from tallyfold.sources.pages import pages_read, run_outcomes
 from tallyfold.spec import MORTALITY
 from tallyfold.workspace import new_folder
 
@@ -169,6 +170,47 @@ def yearly_cause_report(spark: SparkSession, root: str) -> DataFrame:
     return report.withColumn("change", ratio(F.col("weekly_mean"), last_year) - 1)
 
 
+def implausible_counts(spark: SparkSession, root: str, factor: float = 3) -> DataFrame:
+    """Stored counts far from the median of their up to ten neighbours, such as one that has lost a digit.
+
+    Neighbours are the nearest counts of the same cause and jurisdiction, five on either side. A count is
+    listed if it is more than ``factor`` times off, and by more than chance explains for small numbers.
+    """
+    causes = F.array(*(F.struct(F.lit(m.removesuffix("_deaths")).alias("cause"), F.col(m).alias("deaths")) for m in MEASURES))
+    counts = stored(spark, root).select("id", *KEY, F.inline(causes)).where("deaths is not null")
+    in_order = Window.partitionBy("jurisdiction", "cause").orderBy("year", "week", "id")
+    beside = lambda first, last: F.collect_list("deaths").over(in_order.rowsBetween(first, last))
+    judged = counts.withColumn("near", F.sort_array(F.concat(beside(-5, -1), beside(1, 5)))).where(F.size("near") >= 5)
+    middle = lambda size: F.get("near", F.floor(size / 2).cast("int")).cast("double")
+    judged = judged.withColumn("typical", (middle(F.size("near") - 1) + middle(F.size("near"))) / 2)
+    typical, off = F.col("typical"), F.abs(F.col("deaths") - F.col("typical"))
+    far = (F.col("deaths") > factor * typical) | (F.col("deaths") < typical / factor)
+    return judged.where(far & (off > 5 * F.sqrt(F.greatest(typical, F.lit(1.0))))).select(
+        "id", *KEY, "cause", "deaths", "typical", ratio(F.col("deaths"), typical).alias("ratio")
+    )
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Run by run, which fields the feed sends, and which are new, kept, returned or missing.
+
+    Only successful runs count, in the order of their dates. A field with a null value is absent.
+    """
+    pages = read_table(spark, root, "feed_pages")
+    numbered = F.row_number().over(Window.orderBy("run_date", "run_id"))  # one row for each run
+    runs = run_outcomes(pages).where("succeeded").select("run_id", "run_date", "records", numbered.alias("run"))
+    record = F.explode(F.from_json("body", "array<map<string,string>>"))
+    fields = pages_read(pages).select("run_id", record.alias("record")).select("run_id", F.explode("record").alias("field", "value"))
+    sent = fields.where("value is not null").groupBy("run_id", "field").agg(F.count(F.lit(1)).alias("present"))
+    sent = sent.join(runs.select("run_id", "run"), "run_id").select("run", "field", "present", F.lit(0).alias("before"))
+    again = sent.select((F.col("run") + 1).alias("run"), "field", F.lit(0).alias("present"), F.lit(1).alias("before"))
+    both = sent.union(again).groupBy("run", "field").agg(F.sum("present").alias("present"), F.max("before").alias("before"))
+    first = F.min("run").over(Window.partitionBy("field"))
+    status = F.when(F.col("present") == 0, "missing").when(F.col("before") == 1, "kept").when(F.col("run") == first, "new").otherwise("returned")
+    return both.withColumn("status", status).join(runs, "run").select(
+        "run_id", "run_date", "field", "records", "present", ratio(F.col("present"), F.col("records")).alias("share"), "status"
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over the stored tables registered as views.
 _MEASURES = ", ".join(MEASURES)
 
@@ -283,3 +325,35 @@ WITH report AS ({' UNION ALL '.join(f'''
 SELECT r.*, r.weekly_mean / nullif(p.weekly_mean, 0) - 1 AS change
 FROM report r LEFT JOIN report p ON p.year = r.year - 1 AND p.jurisdiction = r.jurisdiction AND p.cause = r.cause
 """
+
+IMPLAUSIBLE_COUNTS_SQL = f"""
+WITH counts AS ({' UNION ALL '.join(f"SELECT id, year, week, jurisdiction, '{m.removesuffix('_deaths')}' AS cause, {m} AS deaths FROM death_counts WHERE {m} IS NOT NULL" for m in MEASURES)}),
+judged AS (
+  SELECT *, CAST(median(deaths) OVER near AS DOUBLE) AS typical, count(*) OVER near AS n
+  FROM counts
+  WINDOW near AS (PARTITION BY jurisdiction, cause ORDER BY year, week, id ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT id, year, week, jurisdiction, cause, deaths, typical, deaths / nullif(typical, 0) AS ratio
+FROM judged
+WHERE n >= 5 AND (deaths > 3 * typical OR deaths < typical / 3) AND abs(deaths - typical) > 5 * sqrt(greatest(typical, 1))
+"""
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH runs AS (
+  SELECT run_id, run_date, stop_offset, row_number() OVER (ORDER BY run_date, run_id) AS run FROM ({RUN_ENDS_SQL}) AS e
+  WHERE stop_offset IS NOT NULL AND (error_offset IS NULL OR error_offset > stop_offset)
+),
+records AS (
+  SELECT run, unnest(CAST(body AS JSON[])) AS record FROM feed_pages p JOIN runs USING (run_id) WHERE p.page_offset < stop_offset
+),
+sizes AS (SELECT run, count(*) AS records FROM records GROUP BY run),
+fields AS (SELECT run, record, unnest(json_keys(record)) AS field FROM records),
+sent AS (SELECT run, field, count(*) AS present FROM fields WHERE json_type(record, '$."' || field || '"') <> 'NULL' GROUP BY run, field),
+names AS (SELECT field, min(run) AS first FROM sent GROUP BY field)
+SELECT r.run_id, r.run_date, n.field, CAST(coalesce(z.records, 0) AS BIGINT) AS records, CAST(coalesce(s.present, 0) AS BIGINT) AS present,
+       coalesce(s.present, 0) / z.records::DOUBLE AS share,
+       CASE WHEN s.present IS NULL THEN 'missing' WHEN b.present IS NOT NULL THEN 'kept' WHEN r.run = n.first THEN 'new' ELSE 'returned' END AS status
+FROM runs r CROSS JOIN names n LEFT JOIN sizes z ON z.run = r.run
+LEFT JOIN sent s ON s.run = r.run AND s.field = n.field LEFT JOIN sent b ON b.run = r.run - 1 AND b.field = n.field
+WHERE s.present IS NOT NULL OR b.present IS NOT NULL
+"""
