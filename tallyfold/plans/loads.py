@@ -432,8 +432,8 @@ def upsert_partitions(
     ``partition`` must be part of the key, so no row moves between partitions. The touched
     partitions are merged into a staging folder, then swapped in by dynamic partition overwrite;
     every other partition's files stay as they are. New ids start above the whole table's largest
-    id. A batch with a NULL key column raises :class:`RejectedLoadError` before anything is
-    written. Returns the partition values rewritten. Partitions are replaced one folder at a time,
+    id. A batch with a NULL key column raises :class:`RejectedLoadError`, and a key or id that would be
+    there twice a :class:`~tallyfold.operators.constraints.ConstraintViolation`, before the table changes. Returns the partition values rewritten. Partitions are replaced one folder at a time,
     so a reader may see some touched years new and others old while the swap runs.
     """
     if partition not in spec.key:
@@ -454,6 +454,7 @@ def upsert_partitions(
     staging = new_folder(spark, "staging")
     result.table.hint("rebalance", partition).write.partitionBy(partition).parquet(staging)
     staged = spark.read.schema(spec.target_schema).parquet(staging)
+    enforce_unique(staged, spec.key)  # keys stay in their partition, and new ids are above all others
     (
         staged.select(*spec.target_columns)
         .hint("rebalance", partition)

@@ -102,3 +102,15 @@ def test_duplicate_key_stops_the_publish(spark, tables, scratch):
     with pytest.raises(ConstraintViolation):
         loads._load_batches_into(table, spark, tables, NOW)
     assert table_at(spark, table.location, table.schema).current_version() == 1
+
+
+def test_duplicate_key_stops_the_swap_of_years(spark, tables, scratch):
+    stored = read_table(spark, tables, "death_counts")
+    batch = loads.batch_rows(spark, tables)
+    in_year = stored.join(batch.select("year").distinct(), "year", "left_semi").orderBy("id").limit(1)
+    loads.store_by_year(stored.unionByName(in_year), scratch)  # one row twice, made so for the test
+    read = lambda: rows(spark.read.schema(MORTALITY.target_schema).parquet(scratch))
+    before = read()
+    with pytest.raises(ConstraintViolation):
+        loads.upsert_partitions(spark, scratch, batch, "row_seq", NOW)
+    assert read() == before
