@@ -149,15 +149,15 @@ class Refresh:
         recorded = self.table.latest_loads().select(F.col("load").alias(LOAD), "batch_rows", "version")
         loads = landed.join(recorded, LOAD, "left")
         is_new = F.coalesce(F.col("landed_rows") != F.col("batch_rows"), F.lit(True))
-        first = loads.where(is_new).agg(F.min(LOAD)).first()[0]
-        if first is None:
+        labels = lambda which: sorted(r[0] for r in loads.where(which).select(LOAD).collect())
+        new = labels(is_new)
+        if not new:
             return [], version
         applied = self.table.load_log().where("status = 'applied'").groupBy("version").agg(F.max("load").alias("last"))
         last = {r["version"]: r["last"] for r in applied.collect()}  # one row for each version
         lineage = self.table.lineage()
-        kept = max((i + 1 for i, v in enumerate(lineage) if last.get(v, "") >= first), default=0)
-        again = loads.where(is_new | F.col("version").isin(lineage[:kept]))
-        return sorted(r[0] for r in again.select(LOAD).collect()), lineage[kept]
+        kept = max((i + 1 for i, v in enumerate(lineage) if last.get(v, "") >= new[0]), default=0)
+        return labels(is_new | F.col("version").isin(lineage[:kept])) if kept else new, lineage[kept]
 
     def apply_pending(self, publish: bool = True) -> list[dict]:
         """Fold every pending load into the table, then publish and record them in one commit.
