@@ -3,7 +3,7 @@ from datetime import date, datetime, timedelta
 
 from tallyfold.spec import MORTALITY
 from tallyfold.streaming.refresh import landed_raw_schema
-from tallyfold.streaming.watch import standing_alerts, watch_landed
+from tallyfold.streaming.watch import standing_alerts, take_counts, watch_landed
 
 START = datetime(2024, 1, 4, 6)
 
@@ -39,3 +39,14 @@ def test_each_fall_is_raised_once_however_rows_arrive(spark, scratch):
     assert alerts(spark, scratch, "whole", [rows]) == expected
     random.Random(1).shuffle(rows)
     assert alerts(spark, scratch, "parts", [rows[i::4] for i in range(4)], runs=2, files_at_once=1) == expected
+
+
+def test_a_run_stopped_before_its_alerts_are_logged_loses_none(spark, scratch):
+    landing, log, checkpoint = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/checkpoint"
+    spark.createDataFrame([raw(1, 0, 0, "A", "5"), raw(2, 1, 1, "A", "4")], landed_raw_schema()).write.parquet(landing)
+    assert take_counts(spark, landing, log, checkpoint).count() == 2
+    assert standing_alerts(spark, log).count() == 0
+    for _ in range(2):
+        watch_landed(spark, landing, log, checkpoint)
+        assert spark.read.parquet(f"{log}/changes").count() == 1
+    assert [(r.previous_deaths, r.deaths) for r in standing_alerts(spark, log).collect()] == [(5, 4)]
