@@ -11,7 +11,7 @@ from tallyfold.operators.constraints import (
     enforce_no_null_keys,
     null_key_violations,
 )
-from tallyfold.operators.merge import RejectedLoadError, collapse_duplicates, fold_loads, upsert
+from tallyfold.operators.merge import RejectedLoadError, change_counts, collapse_duplicates, fold_loads, upsert
 from tallyfold.spec import MORTALITY
 
 MEASURES = list(MORTALITY.measures)
@@ -171,3 +171,16 @@ def test_large_loads_use_a_shuffled_join(spark):
     result = fold_loads(target, batch, MORTALITY, "load", "seq", now=T0, broadcast_rows=0)
     plan = result.table._jdf.queryExecution().executedPlan().toString()
     assert "FullOuter" in plan
+
+
+def test_changes_of_thousands_of_loads_are_counted(spark):
+    loads = 3000
+    rows = spark.range(3 * loads).select(  # made up: of three rows a load, one has a key of its own and two share one
+        (F.col("id") / 3).cast("int").alias("load"), F.col("id").alias("seq"), F.lit(2024).alias("year"), F.lit(1).alias("week"),
+        F.lit(date(2024, 1, 6)).alias("week_ending_date"),
+        F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("A").alias("jurisdiction"), *(F.lit(1).alias(m) for m in MEASURES),
+    )
+    result = fold_loads(target_frame(spark, []), rows, MORTALITY, "load", "seq", T0)
+    changes = change_counts(result, MORTALITY, 0, result.table)
+    assert [(c["inserted"], c["updated"], c["rows_after"]) for c in changes] == [(2, 0, 2)] + [(1, 1, i + 3) for i in range(loads - 1)]
+    assert changes[0]["max_new_id"] == 2 and changes[-1]["max_new_id"] == 3 * loads - 2
