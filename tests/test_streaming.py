@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -173,3 +173,20 @@ def test_page_stream_waits_for_pages_that_arrive_after_the_stop(spark, scratch):
     assert land_page(3, 1000, '[{"mmwryear": "2025"}]') == [1]
     got = released_records(spark, f"{scratch}/out").collect()
     assert sorted((r["seq"], r["mmwryear"]) for r in got) == [(0, "2024"), (1000, "2025")]
+
+
+def many_loads(spark, scratch, n=500):
+    """A refresh whose folder holds n made-up loads, each with a key of its own and one that all share."""
+    rows = [
+        raw(2 * i + k, R1, L1 + timedelta(minutes=i), jur, 1, str(i))
+        for i in range(n) for k, jur in enumerate((f"J{i}", "A"))
+    ]
+    spark.createDataFrame(rows, landed_raw_schema()).coalesce(1).write.parquet(f"{scratch}/landing")
+    return Refresh(spark, f"{scratch}/landing", empty_table(spark, f"{scratch}/table"))
+
+
+def test_hundreds_of_loads_are_taken_up_in_one_run(spark, scratch):
+    refresh = many_loads(spark, scratch)
+    assert [c["inserted"] for c in refresh.run()] == [2] + [1] * 499
+    got = {r["jurisdiction"]: r["all_cause_deaths"] for r in refresh.table.read().collect()}
+    assert got == {"A": 499} | {f"J{i}": i for i in range(500)}
