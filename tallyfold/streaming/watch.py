@@ -25,7 +25,24 @@ from tallyfold.streaming.runs import append_available, read_sink
 _ALERT = "year int, week int, jurisdiction string, snapshot_date date, landed_at timestamp_ntz, previous_deaths int, deaths int"
 
 
-def falls(counts: DataFrame, key: tuple[str, ...] = MORTALITY.key) -> DataFrame:
+def falls(counts: dict[tuple[str, str], int | None]) -> set[tuple[str, str, int, int]]:
+    """Each load whose count is below the one before: landed, release, previous count and count.
+
+    The rule for the loads of one key in plain Python, which :func:`find_falls` applies to all keys.
+    ``counts`` has the count of each load by (landed, release). Loads without a count are passed over, and
+    so are releases older than one already counted.
+    """
+    found, newest, previous = set(), "", None
+    for (landed, release), count in sorted(counts.items()):
+        if count is None or release < newest:
+            continue
+        if previous is not None and count < previous:
+            found.add((landed, release, previous, count))
+        newest, previous = release, count
+    return found
+
+
+def find_falls(counts: DataFrame, key: tuple[str, ...] = MORTALITY.key) -> DataFrame:
     """Each load whose count for a key is below the one before: key, load, previous count and count.
 
     A load's count is that of its last row by ``row_seq``. Loads without a count are passed over, and so
@@ -54,7 +71,7 @@ def take_counts(spark: SparkSession, landing: str, log: str, checkpoint: str, sp
 
 def watch_landed(spark: SparkSession, landing: str, log: str, checkpoint: str, spec: FeedSpec = MORTALITY, files_at_once: int | None = None) -> None:
     """Takes up every raw row landed since the last run and appends to ``log`` what it changes."""
-    found = falls(take_counts(spark, landing, log, checkpoint, spec, files_at_once), spec.key)
+    found = find_falls(take_counts(spark, landing, log, checkpoint, spec, files_at_once), spec.key)
     both = found.withColumn("change", F.lit(1)).unionByName(standing_alerts(spark, log).withColumn("change", F.lit(-1)))
     changes = both.groupBy(found.columns).agg(F.sum("change").cast("int").alias("change")).where("change != 0")
     changes.write.mode("append").parquet(f"{log}/changes")
