@@ -190,3 +190,12 @@ def test_hundreds_of_loads_are_taken_up_in_one_run(spark, scratch):
     assert [c["inserted"] for c in refresh.run()] == [2] + [1] * 499
     got = {r["jurisdiction"]: r["all_cause_deaths"] for r in refresh.table.read().collect()}
     assert got == {"A": 499} | {f"J{i}": i for i in range(500)}
+
+
+def test_hundreds_of_loads_are_replayed_after_a_stop(spark, scratch):
+    refresh = many_loads(spark, scratch)
+    refresh.take_landed()
+    stopped = refresh.apply_pending(publish=False)
+    assert refresh.table.read().count() == 0
+    assert [c["rows_after"] for c in refresh.run()] == [c["rows_after"] for c in stopped] == list(range(2, 502))
+    assert refresh.run() == []
