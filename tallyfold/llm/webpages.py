@@ -1,10 +1,12 @@
 """The main text of web pages.
 
-A page's text is cut into lines, one for each block. Where the page marks its article, the lines in
-it are the main text. Where it does not, the page is compared with the two of the same host that have the
-nearest URLs, one before and one after it where there are: a longest common subsequence aligns their lines, and lines that all
-have belong to the site, not to the page. One neighbour alone may be an edited copy. In either case menus, headers, footers, sidebars, notices, adverts, forms,
-scripts, styles and reader comments are left out by their markup.
+A page's text is cut into lines, one for each block. Menus, headers, footers, sidebars, notices, adverts, forms,
+scripts, styles and reader comments are left out by their markup. Each page is then compared with the two
+pages of the same host that have the nearest URLs, one before and one after it where there are: a longest common
+subsequence aligns their lines, and lines that all have belong to the site, not to the page. One neighbour
+alone may be an edited copy. Where the page marks articles, only their lines are compared, and an article stays
+whole if any of its lines is the page's own: two articles may share a line, but a notice or teaser that the site
+marks as an article on every page goes.
 """
 
 from __future__ import annotations
@@ -77,15 +79,17 @@ def _ends(skipped: str, depth: int, name: str, is_end: bool) -> bool:
     return skipped in ENDED_BY and depth == 1 and (name in LISTS if is_end else name in ENDED_BY[skipped])
 
 
-def lines_of(html: str) -> tuple[list[str], bool]:
-    """The lines of a page that can be main text, and whether the page marks its article."""
+def lines_by_article(html: str) -> tuple[list[str], list[int]]:
+    """The lines of a page that can be main text, and for each the number of its article, 0 if the page marks none."""
     lines: list[str] = []  # of the whole page, until an article begins
+    articles: list[int] = []
     parts: list[str] = []
-    marked, inside, skipped, depth, at = False, 0, "", 0, 0
+    marked, inside, skipped, depth, at = 0, 0, "", 0, 0  # marked counts the articles so far
 
     def end_line():
         if line := " ".join(unescape("".join(parts)).split()):
             lines.append(line)
+            articles.append(marked)
         parts.clear()
 
     for tag in _MARKUP.finditer(html):
@@ -111,14 +115,21 @@ def lines_of(html: str) -> tuple[list[str], bool]:
         elif main:
             if not marked:
                 lines.clear()
-            marked, inside, skipped = True, inside + 1, ""
+                articles.clear()
+            marked, inside, skipped = marked + (not inside), inside + 1, ""
     if not skipped and (inside or not marked):
         parts.append(html[at:])
     end_line()
-    return lines, marked
+    return lines, articles
+
 
+def lines_of(html: str) -> tuple[list[str], bool]:
+    """The lines of a page that can be main text, and whether the page marks its article."""
+    lines, articles = lines_by_article(html)
+    return lines, any(articles)
 
-def common_lines(a: list[str], b: list[str]) -> list[int]:
+
+def common_lines(a: list, b: list) -> list[int]:
     """Places in ``a`` of a longest common subsequence of both."""
     places = defaultdict(list)
     for j in range(len(b) - 1, -1, -1):
@@ -142,43 +153,56 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     return found[::-1]
 
 
-def own_lines(lines: list[str], others: list[list[str]]) -> list[str]:
-    """``lines`` without those that all the other pages have too; all, if there are no others."""
+def own_lines(lines: list, articles: list[int], others: list[list]) -> list[bool]:
+    """For each line whether it is the page's own: not every other page has it, or not all of its article.
+
+    All are, if there are no others. A page keeps its articles if the others have all of them.
+    """
     shared = set.intersection(*(set(common_lines(lines, other)) for other in others)) if others else ()
-    return [line for i, line in enumerate(lines) if i not in shared]
+    own = [i not in shared for i in range(len(lines))]
+    if not any(articles):
+        return own
+    found = {article for article, is_own in zip(articles, own) if is_own}
+    return [article in found or not found for article in articles]
 
 
 def _split(html: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([lines_of(page or "") for page in html], columns=["lines", "marked"])
+    return pd.DataFrame([lines_by_article(page or "") for page in html], columns=["lines", "articles"])
 
 
-def _own_text(lines: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    others = ([list(page) for page in pair if page is not None] for pair in zip(before, after))
-    return pd.Series([" ".join(own_lines(list(page), pages)) for page, pages in zip(lines, others)], dtype=object)
+def _own(lines: pd.Series, articles: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    others = ([page.tolist() for page in pair if page is not None] for pair in zip(before, after))
+    return pd.Series([own_lines(page.tolist(), marks.tolist(), pages) for page, marks, pages in zip(lines, articles, others)], dtype=object)
 
 
-def _texts_by_comparison(pages: DataFrame) -> DataFrame:
-    """For each host and digest of lines the text that is left next to the host's neighbouring pages.
+def _compared(pages: DataFrame) -> DataFrame:
+    """For each host and digest of lines that has lines of its site: which lines are its own.
 
+    Pages are compared with the host's neighbouring pages, those that mark articles and the others apart.
     Equal pages count as one, at the place of the first, so neighbours always differ. Numbers that run
-    on over all tasks tell who they are, however the pages are dealt out.
+    on over all tasks tell who they are, however the pages are dealt out. Hashes stand for the lines.
     """
-    first = pages.groupBy("host", "digest").agg(F.min(F.struct("path", "id", "lines")).alias("first"))
-    order = ("host", "path", "id", "digest")
-    dealt = first.select("host", "digest", "first.*").repartitionByRange(*order).sortWithinPartitions(*order)
-    dealt = stored(dealt.select("host", "digest", "lines", F.monotonically_increasing_id().alias("at")), "pages-in-order")
+    hashes = F.transform("lines", lambda line: F.xxhash64(line)).alias("lines")
+    marked = (F.element_at("articles", 1) > 0).alias("marked")
+    pages = pages.where(F.size("lines") > 0).select("host", "path", "id", "digest", marked, hashes, "articles")
+    first = pages.groupBy("host", "marked", "digest").agg(F.min(F.struct("path", "id", "lines", "articles")).alias("first"))
+    order = ("host", "marked", "path", "id", "digest")
+    dealt = first.select("host", "marked", "digest", "first.*").repartitionByRange(*order).sortWithinPartitions(*order)
+    at = F.monotonically_increasing_id().alias("at")
+    dealt = stored(dealt.select("host", "marked", "digest", "lines", "articles", at), "pages-in-order")
     task = F.shiftright("at", 33).alias("task")
     sizes = dealt.groupBy(task).count()
     ahead = sizes.select("task", (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("ahead"))
     number = (F.col("ahead") + F.col("at").bitwiseAND(F.lit(2**33 - 1))).alias("number")
-    numbered = dealt.withColumn("task", task).join(F.broadcast(ahead), "task").select("host", "digest", "lines", number)
-    beside = lambda step, name: numbered.select("host", (F.col("number") + step).alias("number"), F.col("lines").alias(name))
+    numbered = dealt.withColumn("task", task).join(F.broadcast(ahead), "task").select("host", "marked", "digest", "lines", "articles", number)
+    beside = lambda step, name: numbered.select("host", "marked", (F.col("number") + step).alias("number"), F.col("lines").alias(name))
     both = numbered
     for step, name in ((1, "before"), (-1, "after"), (2, "further_before"), (-2, "further_after")):
-        both = both.join(beside(step, name), ["host", "number"], "left")
+        both = both.join(beside(step, name), ["host", "marked", "number"], "left")
     # The first and the last page of a host have two neighbours on one side.
     pair = F.coalesce("before", "further_after"), F.coalesce("after", "further_before")
-    return both.select("host", "digest", F.pandas_udf(_own_text, "string")("lines", *pair).alias("text"))
+    own = both.select("host", "digest", F.pandas_udf(_own, "array<boolean>")("lines", "articles", *pair).alias("own"))
+    return stored(own.where(F.array_contains("own", False)), "own-lines")
 
 
 def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -187,15 +211,14 @@ def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
     White space within a line is one space, and so is what joins the lines. The text is empty if the
     page is null or has none, or only lines of its site. Equal pages of a host have equal texts.
     """
-    split = F.pandas_udf(_split, "lines array<string>, marked boolean")
+    split = F.pandas_udf(_split, "lines array<string>, articles array<int>")
     rows = pages.select(
         F.col(id).alias("id"), F.col(url).alias("url"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"),
         split(html).alias("page"),
     )
-    rows = stored(rows.select("id", "url", "host", "path", "page.*", F.xxhash64("page.lines").alias("digest")), "page-lines")
-    settled = F.col("marked") | (F.size("lines") == 0)
-    compared = rows.where(~settled)
-    found = rows.where(settled).select("id", "url", F.array_join("lines", " ").alias("text")).union(
-        compared.join(_texts_by_comparison(compared), ["host", "digest"]).select("id", "url", "text")
-    )
-    return found.select(F.col("id").alias(id), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
+    rows = rows.select("id", "url", "host", "path", "page.*", F.xxhash64("page.lines", "page.articles").alias("digest"))
+    # Pages are split twice: reading them again takes less disk than keeping the lines of all.
+    found = rows.join(_compared(rows), ["host", "digest"], "left")
+    is_own = lambda line, i: F.coalesce(F.get("own", i), F.lit(True))
+    texts = found.select("id", "url", F.array_join(F.filter("lines", is_own), " ").alias("text"))
+    return texts.select(F.col("id").alias(id), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))

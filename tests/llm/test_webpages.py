@@ -97,3 +97,13 @@ def test_an_edited_copy_does_not_empty_a_page(spark):
     rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(texts)]
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {0: "long story more of it old end", 1: "long story more of it new end", 2: "other"}
+
+
+def test_marked_articles_are_compared_with_those_of_neighbours(spark):
+    notice, again = "<article>Offices closed on Monday</article>", "<p>As told before.</p>"
+    page = lambda text: f"{notice}<article><h1>{text}</h1>{again}</article>"
+    rows = [(i, f"http://a.org/{i}", page(f"story {i}")) for i in range(4)]
+    # Pages that differ only in an article of others keep what they have.
+    rows += [(4 + i, f"http://b.org/{i}", notice + more) for i, more in enumerate(["", "<article>x</article>", "<article>y</article>"])]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i} As told before." for i in range(4)} | {4: "Offices closed on Monday", 5: "x", 6: "y"}
